@@ -21,8 +21,8 @@ def _blank(c: str) -> Column:
 def flag_problems(
     df: DataFrame,
     kind: Kind,
-    exchange_codes: DataFrame,
-    interval_codes: DataFrame | None = None,
+    exchange_codes,
+    interval_codes=None,
 ) -> DataFrame:
     """Add ``problem`` (null for a valid row) to feed rows of ``kind``."""
     df = is_member(df, "exchange", exchange_codes, "code", "_exchange_ok")

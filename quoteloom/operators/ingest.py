@@ -29,8 +29,8 @@ from quoteloom.schema import Kind
 def judge_batches(
     feed: DataFrame,
     kind: Kind,
-    exchange_codes: DataFrame,
-    interval_codes: DataFrame | None = None,
+    exchange_codes,
+    interval_codes=None,
 ) -> DataFrame:
     """Feed rows plus ``problem``, ``bad`` (the row breaks a rule) and ``accepted`` (its batch passes)."""
     flagged = flag_problems(feed, kind, exchange_codes, interval_codes)

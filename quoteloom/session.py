@@ -57,13 +57,17 @@ def small_values(df: DataFrame, column: str, limit: int = SMALL_LIST_LIMIT) -> l
     return [r[0] for r in rows]
 
 
-def is_member(df: DataFrame, column: str, allowed: DataFrame, allowed_col: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: whether ``df[column]`` equals some ``allowed[allowed_col]`` exactly.
+def is_member(df: DataFrame, column: str, allowed, allowed_col: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: whether ``df[column]`` equals some allowed value exactly.
 
-    A small allow-list becomes an ``IN`` set evaluated inside generated code;
-    a large one is joined instead.  Null never matches.
+    ``allowed`` is a list of values or a DataFrame holding them in
+    ``allowed_col``.  A small allow-list becomes an ``IN`` set evaluated
+    inside generated code; a large one is joined instead.  Null never matches.
     """
-    values = small_values(allowed.where(F.col(allowed_col).isNotNull()), allowed_col)
+    if isinstance(allowed, (list, tuple, set, frozenset)):
+        values = [v for v in allowed if v is not None]
+    else:
+        values = small_values(allowed.where(F.col(allowed_col).isNotNull()), allowed_col)
     if values is not None:
         return df.withColumn(flag, F.coalesce(F.col(column).isin(values), F.lit(False)))
     codes = allowed.select(F.col(allowed_col).alias(f"_{flag}_code")).distinct()

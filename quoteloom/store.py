@@ -28,6 +28,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,15 +65,17 @@ def _ddl_columns(fields) -> str:
 
 @dataclass
 class SaveResult:
-    """What one save did, kept for reports.
+    """A save decided but not yet committed.
 
-    ``rows``: the normalized rows of accepted batches with ``batch_id`` and
-    ``stored`` (pinned before the write, so it still shows the store as the
-    save found it).  ``judged``: every feed row with ``problem``, ``bad`` and
-    ``accepted``.
+    ``rows``: normalized rows of accepted batches with ``batch_id`` and
+    ``stored``.  It is lazy and describes the store as it is now, so it is
+    only meaningful until :meth:`MarketStore.commit` appends.  ``accepted``:
+    the same rows without the decision, stable across the commit.
+    ``judged``: every feed row with ``problem``, ``bad`` and ``accepted``.
     """
 
     rows: DataFrame
+    accepted: DataFrame
     judged: DataFrame
 
 
@@ -174,6 +177,8 @@ class MarketStore:
     def put_quarantine(self, kind: Kind, judged: DataFrame) -> None:
         """Append rejected batches not already quarantined, so a rerun adds nothing."""
         rows = quarantined(judged, kind)
+        if rows.isEmpty():
+            return
         known = self.quarantine(kind).select("batch_id").distinct()
         rows.join(known, "batch_id", "left_anti").select(*kind.feed_schema.fieldNames(), "bad").write.insertInto(
             self.quarantine_table(kind)
@@ -181,53 +186,53 @@ class MarketStore:
 
     # -- saving -------------------------------------------------------------
 
-    def save_rows(self, kind: Kind, rows: DataFrame) -> DataFrame:
-        """First-write-wins save of normalized rows (``batch_id`` plus store columns).
+    def save_rows(self, kind: Kind, rows: DataFrame) -> None:
+        """First-write-wins save of normalized rows (``batch_id`` plus store columns)."""
+        resolved = resolve_first_writes(rows, self.data(kind), kind)
+        self.commit(kind, SaveResult(rows=resolved, accepted=rows, judged=rows))
 
-        Returns the rows with ``stored``, pinned as the store was before.
-        """
-        resolved = pin(resolve_first_writes(rows, self.data(kind), kind))
-        self.append(kind, resolved.where("stored").select(*kind.column_names))
-        self.refresh_overview(kind, touched_ranges(resolved, kind))
-        return resolved
-
-    def save(self, kind: Kind, rows: DataFrame) -> DataFrame:
+    def save(self, kind: Kind, rows: DataFrame) -> None:
         """Save rows in store form as one batch."""
-        return self.save_rows(kind, rows.select(F.lit(0).cast("long").alias("batch_id"), *kind.column_names))
+        self.save_rows(kind, rows.select(F.lit(0).cast("long").alias("batch_id"), *kind.column_names))
 
     def resolve_feed(
         self,
         kind: Kind,
         feed: DataFrame,
-        exchange_codes: DataFrame,
-        interval_codes: DataFrame | None = None,
+        exchange_codes,
+        interval_codes=None,
     ) -> SaveResult:
         """Check and quarantine feed batches, then decide which rows a save stores.
 
-        Nothing is appended yet; ``rows`` is pinned, so it keeps describing
-        the store as found even after :meth:`commit` appends.
+        Nothing is appended yet.  The checked feed is persisted because the
+        quarantine, the decision and the overview all read it; a lost block
+        is recomputed from the feed.  Allow-lists may be DataFrames or lists.
         """
-        judged = judge_batches(feed, kind, exchange_codes, interval_codes)
+        judged = judge_batches(feed, kind, exchange_codes, interval_codes).persist(StorageLevel.MEMORY_AND_DISK)
         self.put_quarantine(kind, judged)
-        rows = pin(resolve_first_writes(normalize(judged, kind, self.db_tz), self.data(kind), kind))
-        return SaveResult(rows=rows, judged=judged)
+        accepted = normalize(judged, kind, self.db_tz)
+        rows = resolve_first_writes(accepted, self.data(kind), kind)
+        return SaveResult(rows=rows, accepted=accepted, judged=judged)
 
     def commit(self, kind: Kind, result: SaveResult) -> None:
-        """Append the rows ``result`` marks as stored, then refresh the overview."""
+        """Append the rows ``result`` marks as stored, then refresh the overview.
+
+        The decision is evaluated inside the append job itself, whose input
+        file listing is fixed before any file is written.
+        """
         self.append(kind, result.rows.where("stored").select(*kind.column_names))
-        self.refresh_overview(kind, touched_ranges(result.rows, kind))
+        self.refresh_overview(kind, touched_ranges(result.accepted, kind))
+        result.judged.unpersist()
 
     def save_feed(
         self,
         kind: Kind,
         feed: DataFrame,
-        exchange_codes: DataFrame,
-        interval_codes: DataFrame | None = None,
-    ) -> SaveResult:
+        exchange_codes,
+        interval_codes=None,
+    ) -> None:
         """Check, quarantine, normalize and save raw feed batches in ascending ``batch_id``."""
-        result = self.resolve_feed(kind, feed, exchange_codes, interval_codes)
-        self.commit(kind, result)
-        return result
+        self.commit(kind, self.resolve_feed(kind, feed, exchange_codes, interval_codes))
 
     def refresh_overview(self, kind: Kind, ranges: DataFrame) -> None:
         """Recount and widen the overview rows of the series in ``ranges``.
@@ -235,7 +240,6 @@ class MarketStore:
         The count is taken from the stored data of those series, so it is
         right even after a save that stopped between its two writes.
         """
-        ranges = pin(ranges)
         recount = count_priced(restrict_to_series(self.data(kind), ranges, list(kind.series)), kind)
         old = self.overview(kind)
         changed = extend_overview(old, ranges, recount, kind)
@@ -253,7 +257,7 @@ class MarketStore:
         self.replace_overview(kind, rebuild_overview(self.data(kind), kind))
 
     def correct_series(self, kind: Kind, series: DataFrame, feed: DataFrame,
-                       exchange_codes: DataFrame, interval_codes: DataFrame | None = None) -> SaveResult:
+                       exchange_codes, interval_codes=None) -> None:
         """Drop the given series, save the feed, and rebuild those series' overview rows.
 
         With the old rows gone, the feed's values for those series now win.
@@ -261,11 +265,10 @@ class MarketStore:
         cols = list(kind.series)
         series = pin(series.select(*cols).distinct())
         self.drop_series(kind, series)
-        result = self.save_feed(kind, feed, exchange_codes, interval_codes)
+        self.save_feed(kind, feed, exchange_codes, interval_codes)
         truth = rebuild_overview(restrict_to_series(self.data(kind), series, cols), kind)
         kept = self.overview(kind).join(series, cols, "left_anti")
         self.replace_overview(kind, upsert_overview(kept, truth, kind))
-        return result
 
     def import_rows(self, kind: Kind, rows: DataFrame) -> None:
         """Bulk-load rows already in store form and rebuild their series' overview.
@@ -273,11 +276,9 @@ class MarketStore:
         Rows are saved as one batch, so same-key rows are all kept; a second
         import of the same rows adds nothing.
         """
-        resolved = pin(resolve_first_writes(
-            rows.select(F.lit(0).cast("long").alias("batch_id"), *kind.column_names), self.data(kind), kind
-        ))
-        self.append(kind, resolved.where("stored").select(*kind.column_names))
-        series = resolved.select(*kind.series).distinct()
+        batch = rows.select(F.lit(0).cast("long").alias("batch_id"), *kind.column_names)
+        self.append(kind, resolve_first_writes(batch, self.data(kind), kind).where("stored").select(*kind.column_names))
+        series = rows.select(*kind.series).distinct()
         truth = rebuild_overview(restrict_to_series(self.data(kind), series, list(kind.series)), kind)
         self.replace_overview(kind, upsert_overview(self.overview(kind), truth, kind))
 
