@@ -1,25 +1,9 @@
-import math
 import os
 import tempfile
-from collections import Counter
-from datetime import date, datetime, timezone
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-PROJECT_TABLES = [
-    "bar_feed", "bar_history", "bar_overview", "tick_feed", "tick_history", "tick_overview",
-    "exchange_codes", "interval_codes", "load_requests", "delete_requests",
-]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(DATA_ROOT, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="quoteloom-tests-")
@@ -38,44 +22,3 @@ def spark():
     yield session
 
 
-def duck(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in PROJECT_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
-    if isinstance(v, datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, date):
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df):
-    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
-
-
-def rows_of_sql(con, sql):
-    return Counter(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
-
-
-def assert_same_rows(df, con, sql):
-    got = rows_of_spark(df)
-    want = rows_of_sql(con, sql)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}"
-    )
