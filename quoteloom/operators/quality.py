@@ -70,16 +70,20 @@ def ohlc_problem() -> Column:
 def duplicate_keys(stored: DataFrame, kind: Kind) -> DataFrame:
     """Keys held by two or more rows: ``copies`` and distinct ``versions``.
 
-    Two aggregates: whole rows first (nulls and NaN group together), then keys.
+    Repeated keys are found first from the key columns alone, so only their
+    few rows are shuffled whole to count distinct versions (nulls and NaN
+    group together).
     """
     key = kind.key
-    per_version = stored.groupBy(*kind.column_names).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_version.groupBy(*key)
-        .agg(F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).alias("versions"))
-        .where(F.col("copies") >= 2)
-        .select(*kind.series, "datetime", "copies", "versions")
+    repeated = (
+        stored.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    )
+    candidates = stored.join(repeated.select(*key), key, "left_semi")
+    versions = (
+        candidates.groupBy(*kind.column_names).agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*key).agg(F.count(F.lit(1)).alias("versions"))
     )
+    return repeated.join(versions, key).select(*kind.series, "datetime", "copies", "versions")
 
 
 def ignored_corrections(rows: DataFrame, stored_before: DataFrame, kind: Kind) -> DataFrame:
