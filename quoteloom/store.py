@@ -10,8 +10,8 @@ Layout
 Every series is exactly one table partition, so loads, counts and deletes
 read or drop whole partitions.  Rows are time-sorted inside each file.  Saves
 only append; a delete drops partitions; compaction and re-zoning rewrite
-partitions from a staging copy or a checkpoint, never from the table being
-written.
+partitions from a checked staging copy, and the small overview table is
+rewritten from a checkpoint, never from the table being written.
 
 There is no multi-statement transaction, so a save writes data first and the
 overview second, and the overview is always recomputed from the data of the
@@ -158,15 +158,11 @@ class MarketStore:
         many tasks and files instead of one, and keeps each file time-sorted.
         """
         parts = list(kind.partition_cols)
-        return (
-            rows.select(*kind.table_columns)
-            .repartitionByRange(*parts, "datetime")
-            .sortWithinPartitions(*parts, "datetime")
-        )
+        return rows.repartitionByRange(*parts, "datetime").sortWithinPartitions(*parts, "datetime")
 
     def append(self, kind: Kind, rows: DataFrame) -> None:
         """Append rows in store form, one partition per series, unchecked."""
-        self._write_layout(rows, kind).write.insertInto(self.table(kind))
+        self._write_layout(rows, kind).select(*kind.table_columns).write.insertInto(self.table(kind))
 
     def replace_overview(self, kind: Kind, overview: DataFrame) -> None:
         """Overwrite the persisted overview; ``overview`` is pinned first
@@ -369,24 +365,33 @@ class MarketStore:
         expected = plan.join(before, cols).agg(F.sum("rows")).first()[0] or 0
         if expected == 0:
             return before
+        self._rewrite_through_staging(kind, sliced, expected, self._sliced_layout, ["_slot"])
+        return before
 
+    def _rewrite_through_staging(self, kind: Kind, rows: DataFrame, expected: int, layout, extra: list[str]) -> None:
+        """Replace the partitions ``rows`` cover, going through a staging table.
+
+        ``rows`` are written to a staging table with the store's partitioning
+        (plus ``extra`` columns), its row count is checked against
+        ``expected``, and only then are the store's partitions overwritten
+        from the staging copy.  The store is never read and written by the
+        same job, and a failed check leaves it untouched.
+        """
         staging = f"`{self.database}`.`{kind.name}_staging_{uuid.uuid4().hex[:8]}`"
         parts = ", ".join(f"`{c}`" for c in kind.partition_cols)
+        extra_ddl = "".join(f", `{c}` BIGINT" for c in extra)
         self.spark.sql(
-            f"CREATE TABLE {staging} ({_ddl_columns(kind.schema.fields)}, `_slot` BIGINT) "
+            f"CREATE TABLE {staging} ({_ddl_columns(kind.schema.fields)}{extra_ddl}) "
             f"USING parquet PARTITIONED BY ({parts})"
         )
-        staged_cols = kind.data_columns + ["_slot"] + list(kind.partition_cols)
-        self._sliced_layout(sliced, kind).select(*staged_cols).write.insertInto(staging)
+        staged_cols = kind.data_columns + extra + list(kind.partition_cols)
+        layout(rows, kind).select(*staged_cols).write.insertInto(staging)
         staged = self._read(staging)
         written = staged.count()
         if written != expected:
-            raise RuntimeError(f"compaction staging holds {written} rows, expected {expected}; store left as is")
-        self._sliced_layout(staged, kind).select(*kind.table_columns).write.insertInto(
-            self.table(kind), overwrite=True
-        )
+            raise RuntimeError(f"staging holds {written} rows, expected {expected}; store left as is")
+        layout(staged, kind).select(*kind.table_columns).write.insertInto(self.table(kind), overwrite=True)
         self.spark.sql(f"DROP TABLE {staging}")
-        return before
 
     @staticmethod
     def _sliced_layout(rows: DataFrame, kind: Kind) -> DataFrame:
@@ -394,10 +399,15 @@ class MarketStore:
         return rows.repartition(*parts, "_slot").sortWithinPartitions(*parts, "datetime")
 
     def rezone(self, kind: Kind, to_tz: str) -> None:
-        """Re-express every stored time and overview bound in ``to_tz``."""
+        """Re-express every stored time and overview bound in ``to_tz``.
+
+        Series do not change, so every partition is rewritten in place from a
+        checked staging copy.
+        """
         moved = self.data(kind).withColumn("datetime", rezone("datetime", self.db_tz, to_tz))
-        moved = pin(moved)
-        self._write_layout(moved, kind).write.insertInto(self.table(kind), overwrite=True)
+        expected = self.data(kind).count()
+        if expected:
+            self._rewrite_through_staging(kind, moved, expected, lambda rows, k: self._write_layout(rows, k), [])
         ov = self.overview(kind).select(
             *kind.series, "count",
             rezone("start", self.db_tz, to_tz).alias("start"),
