@@ -259,7 +259,7 @@ class MarketStore:
         With the old rows gone, the feed's values for those series now win.
         """
         cols = list(kind.series)
-        series = pin(series.select(*cols).distinct())
+        series = series.select(*cols).distinct()
         self.drop_series(kind, series)
         self.save_feed(kind, feed, exchange_codes, interval_codes)
         truth = rebuild_overview(restrict_to_series(self.data(kind), series, cols), kind)
