@@ -50,8 +50,11 @@ def load_ranges(
     their own ranges.  Rows come back ordered by request and time.
     """
     series = list(kind.series)
-    reqs = requests.select("request_id", *series, "start_text", "end_text")
-    bounds = reqs.join(resolve_bounds(reqs, db_tz), "request_id").where(~F.col("is_empty"))
+    bounds = requests.select(
+        "request_id", *series,
+        parse_bound("start_text", db_tz).alias("range_start"),
+        parse_bound("end_text", db_tz).alias("range_end"),
+    ).where(F.col("range_start") <= F.col("range_end"))
     bounds = bounds.withColumn(
         "_bucket",
         F.explode(F.sequence(_bucket("range_start", bucket_seconds), _bucket("range_end", bucket_seconds))),

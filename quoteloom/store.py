@@ -270,10 +270,15 @@ class MarketStore:
         """Bulk-load rows already in store form and rebuild their series' overview.
 
         Rows are saved as one batch, so same-key rows are all kept; a second
-        import of the same rows adds nothing.
+        import of the same rows adds nothing.  Into an empty table every row
+        is new, so the key check (two shuffles of the rows) is skipped.
         """
-        batch = rows.select(F.lit(0).cast("long").alias("batch_id"), *kind.column_names)
-        self.append(kind, resolve_first_writes(batch, self.data(kind), kind).where("stored").select(*kind.column_names))
+        if self.data(kind).isEmpty():
+            new_rows = rows.select(*kind.column_names)
+        else:
+            batch = rows.select(F.lit(0).cast("long").alias("batch_id"), *kind.column_names)
+            new_rows = resolve_first_writes(batch, self.data(kind), kind).where("stored").select(*kind.column_names)
+        self.append(kind, new_rows)
         series = rows.select(*kind.series).distinct()
         truth = rebuild_overview(restrict_to_series(self.data(kind), series, list(kind.series)), kind)
         self.replace_overview(kind, upsert_overview(self.overview(kind), truth, kind))

@@ -57,3 +57,27 @@ def test_count_reads_one_column(spark):
 def test_no_python_in_plans(spark, job):
     plan = plan_of(job(spark, data_dir("sf0.001")))
     assert not any(op in plan for op in PYTHON_OPERATORS)
+
+
+def test_writes_range_partition_series_by_time(spark, store):
+    layout = store._write_layout(store.data(TICK), TICK)
+    plan = plan_of(layout)
+    assert "rangepartitioning(exchange" in plan and "datetime" in plan.split("rangepartitioning(")[1].split(")")[0]
+
+
+def test_range_loads_join_on_time_buckets(spark, store):
+    from quoteloom.operators.query import load_ranges
+    from quoteloom.sources.tables import read_requests
+
+    df = load_ranges(store.data(TICK), read_requests(spark, data_dir("sf0.001"), "load_requests", TICK), TICK)
+    plan = plan_of(df)
+    join_keys = [line for line in plan.splitlines() if line.startswith("Left keys") or line.startswith("Right keys")]
+    assert join_keys and all("_bucket" in line for line in join_keys if "symbol" in line)
+    assert not any("request_id" in line for line in join_keys)
+    assert "explode(sequence(" in plan
+
+
+def test_gap_windows_are_split_by_time_bucket(spark):
+    plan = plan_of(history_jobs.tick_gaps(spark, data_dir("sf0.001")))
+    windows = [line for line in plan.splitlines() if line.startswith("Arguments: [lag(datetime")]
+    assert windows and all("_b" in line for line in windows)
