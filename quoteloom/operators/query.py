@@ -11,7 +11,9 @@ from quoteloom.schema import LOAD_GATEWAY_NAME, Kind
 
 # Width of the time buckets that split a range join: a request is matched
 # only against stored rows of its series in the buckets its range covers.
-DEFAULT_BUCKET_SECONDS = 86_400
+# An hour keeps one bucket of even a very busy series small, while a ten-day
+# request still expands to only 240 bucket rows.
+DEFAULT_BUCKET_SECONDS = 3_600
 
 
 def resolve_bounds(requests: DataFrame, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
