@@ -2,7 +2,7 @@
 
 Steps, each a plain DataFrame transformation:
 
-1. :func:`judge_batches` flags rows that break the key or code rules and
+1. :func:`check_batches` flags rows that break the key or code rules and
    rejects every batch holding such a row.
 2. :func:`normalize` turns rows of accepted batches into store form, with
    ``datetime`` moved to wall-clock time in the store zone.
@@ -26,7 +26,7 @@ from quoteloom.functions.time import DEFAULT_DB_TZ, to_store_time
 from quoteloom.schema import Kind
 
 
-def judge_batches(
+def check_batches(
     feed: DataFrame,
     kind: Kind,
     exchange_codes,
@@ -47,7 +47,7 @@ def judge_batches(
     )
 
 
-def normalize(judged: DataFrame, kind: Kind, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
+def normalize(checked: DataFrame, kind: Kind, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
     """Rows of accepted batches as ``batch_id`` plus the store columns.
 
     ``datetime`` becomes store time; ``localtime`` is kept as given; text is
@@ -57,12 +57,12 @@ def normalize(judged: DataFrame, kind: Kind, db_tz: str = DEFAULT_DB_TZ) -> Data
         to_store_time("datetime", db_tz).alias("datetime") if c == "datetime" else F.col(c)
         for c in kind.column_names
     ]
-    return judged.where(F.col("accepted")).select("batch_id", *cols)
+    return checked.where(F.col("accepted")).select("batch_id", *cols)
 
 
-def quarantined(judged: DataFrame, kind: Kind) -> DataFrame:
+def quarantined(checked: DataFrame, kind: Kind) -> DataFrame:
     """Every row of each rejected batch, unchanged, plus ``bad`` for the rows that break a rule."""
-    return judged.where(~F.col("accepted")).select(*kind.feed_schema.fieldNames(), "bad")
+    return checked.where(~F.col("accepted")).select(*kind.feed_schema.fieldNames(), "bad")
 
 
 def touched_ranges(rows: DataFrame, kind: Kind) -> DataFrame:

@@ -138,10 +138,10 @@ def late_rows(rows: DataFrame, stored_before: DataFrame, kind: Kind) -> DataFram
     )
 
 
-def batch_report(judged: DataFrame, resolved: DataFrame, kind: Kind) -> DataFrame:
+def batch_report(checked: DataFrame, resolved: DataFrame, kind: Kind) -> DataFrame:
     """Per feed batch: rows, accepted, stored and skipped rows, series and latest arrival."""
     series_value = F.struct(*[F.col(c) for c in kind.series])
-    base = judged.groupBy("batch_id").agg(
+    base = checked.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("accepted").alias("accepted"),
         F.count_distinct(series_value).alias("series"),

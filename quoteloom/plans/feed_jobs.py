@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.codes import flag_problems
 from quoteloom.functions.time import DEFAULT_DB_TZ, to_store_time
 from quoteloom.operators.ingest import (
-    judge_batches,
+    check_batches,
     normalize,
     not_in_store,
     resolve_first_writes,
@@ -34,13 +34,13 @@ from quoteloom.schema import BAR, TICK, Kind
 from quoteloom.sources.tables import read_codes, read_feed, read_history, read_overview
 
 
-def judged_feed(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
+def checked_feed(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
     ex, iv = read_codes(spark, data_dir)
-    return judge_batches(read_feed(spark, data_dir, kind), kind, ex, iv if kind.has_interval else None)
+    return check_batches(read_feed(spark, data_dir, kind), kind, ex, iv if kind.has_interval else None)
 
 
 def normalized_feed(spark: SparkSession, data_dir: str, kind: Kind, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
-    return normalize(judged_feed(spark, data_dir, kind), kind, db_tz)
+    return normalize(checked_feed(spark, data_dir, kind), kind, db_tz)
 
 
 def resolved_feed(spark: SparkSession, data_dir: str, kind: Kind, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
@@ -335,9 +335,9 @@ def ingest_batch_report(spark: SparkSession, data_dir: str, db_tz: str = DEFAULT
     """Per feed batch of both feeds: accepted or not, rows stored and skipped."""
     out = []
     for kind in (BAR, TICK):
-        judged = judged_feed(spark, data_dir, kind)
-        resolved = resolve_first_writes(normalize(judged, kind, db_tz), read_history(spark, data_dir, kind), kind)
-        out.append(batch_report(judged, resolved, kind))
+        checked = checked_feed(spark, data_dir, kind)
+        resolved = resolve_first_writes(normalize(checked, kind, db_tz), read_history(spark, data_dir, kind), kind)
+        out.append(batch_report(checked, resolved, kind))
     return out[0].unionByName(out[1])
 
 

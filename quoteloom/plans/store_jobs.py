@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.time import DEFAULT_DB_TZ
 from quoteloom.operators.bars import bars_from_ticks as build_minute_bars
-from quoteloom.operators.ingest import judge_batches
+from quoteloom.operators.ingest import check_batches
 from quoteloom.operators.query import load_ranges, load_series
 from quoteloom.operators.series import restrict_to_series
 from quoteloom.plans.feed_jobs import extended_overview_sql
@@ -95,7 +95,7 @@ MAINTAINED_TICK_OVERVIEW_SQL = _maintained_sql(TICK)
 def _quarantine(spark, data_dir, kind):
     store = MarketStore.scratch(spark)
     feed = read_feed(spark, data_dir, kind)
-    store.put_quarantine(kind, judge_batches(feed, kind, *_codes(spark, data_dir, kind)))
+    store.put_quarantine(kind, check_batches(feed, kind, *_codes(spark, data_dir, kind)))
     return store.quarantine(kind)
 
 

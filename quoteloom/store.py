@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.time import DEFAULT_DB_TZ, rezone, wall_micros
 from quoteloom.operators.ingest import (
-    judge_batches,
+    check_batches,
     normalize,
     quarantined,
     resolve_first_writes,
@@ -71,12 +71,12 @@ class SaveResult:
     ``stored``.  It is lazy and describes the store as it is now, so it is
     only meaningful until :meth:`MarketStore.commit` appends.  ``accepted``:
     the same rows without the decision, stable across the commit.
-    ``judged``: every feed row with ``problem``, ``bad`` and ``accepted``.
+    ``checked``: every feed row with ``problem``, ``bad`` and ``accepted``.
     """
 
     rows: DataFrame
     accepted: DataFrame
-    judged: DataFrame
+    checked: DataFrame
 
 
 class MarketStore:
@@ -170,9 +170,9 @@ class MarketStore:
         fixed = pin(overview.select(*kind.overview_columns))
         fixed.write.insertInto(self.overview_table(kind), overwrite=True)
 
-    def put_quarantine(self, kind: Kind, judged: DataFrame) -> None:
+    def put_quarantine(self, kind: Kind, checked: DataFrame) -> None:
         """Append rejected batches not already quarantined, so a rerun adds nothing."""
-        rows = quarantined(judged, kind)
+        rows = quarantined(checked, kind)
         if rows.isEmpty():
             return
         known = self.quarantine(kind).select("batch_id").distinct()
@@ -185,7 +185,7 @@ class MarketStore:
     def save_rows(self, kind: Kind, rows: DataFrame) -> None:
         """First-write-wins save of normalized rows (``batch_id`` plus store columns)."""
         resolved = resolve_first_writes(rows, self.data(kind), kind)
-        self.commit(kind, SaveResult(rows=resolved, accepted=rows, judged=rows))
+        self.commit(kind, SaveResult(rows=resolved, accepted=rows, checked=rows))
 
     def save(self, kind: Kind, rows: DataFrame) -> None:
         """Save rows in store form as one batch."""
@@ -204,11 +204,11 @@ class MarketStore:
         quarantine, the decision and the overview all read it; a lost block
         is recomputed from the feed.  Allow-lists may be DataFrames or lists.
         """
-        judged = judge_batches(feed, kind, exchange_codes, interval_codes).persist(StorageLevel.MEMORY_AND_DISK)
-        self.put_quarantine(kind, judged)
-        accepted = normalize(judged, kind, self.db_tz)
+        checked = check_batches(feed, kind, exchange_codes, interval_codes).persist(StorageLevel.MEMORY_AND_DISK)
+        self.put_quarantine(kind, checked)
+        accepted = normalize(checked, kind, self.db_tz)
         rows = resolve_first_writes(accepted, self.data(kind), kind)
-        return SaveResult(rows=rows, accepted=accepted, judged=judged)
+        return SaveResult(rows=rows, accepted=accepted, checked=checked)
 
     def commit(self, kind: Kind, result: SaveResult) -> None:
         """Append the rows ``result`` marks as stored, then refresh the overview.
@@ -218,7 +218,7 @@ class MarketStore:
         """
         self.append(kind, result.rows.where("stored").select(*kind.column_names))
         self.refresh_overview(kind, touched_ranges(result.accepted, kind))
-        result.judged.unpersist()
+        result.checked.unpersist()
 
     def save_feed(
         self,

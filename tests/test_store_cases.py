@@ -205,6 +205,7 @@ def test_bad_interval_rejects_the_bar_batch(spark, bad):
     assert store.data(BAR).count() == 0
 
 
+# Made-up symbols with leading zeros, separators, quotes, CJK text and odd lengths.
 AWKWARD = ["000001", "BTC/USDT", "a=b", "O'X", "螺纹", "Z" * 60, "trailing ", "%41", "a\\b"]
 
 
