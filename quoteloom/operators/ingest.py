@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.codes import flag_problems
 from quoteloom.functions.time import DEFAULT_DB_TZ, to_store_time
+from quoteloom.operators.series import restrict_to_series
 from quoteloom.schema import Kind
 
 
@@ -72,30 +73,56 @@ def touched_ranges(rows: DataFrame, kind: Kind) -> DataFrame:
     )
 
 
-def stored_keys_near(stored: DataFrame, rows: DataFrame, kind: Kind) -> DataFrame:
+def time_span(rows: DataFrame) -> tuple:
+    """Least and greatest ``datetime`` of ``rows`` (None, None when empty)."""
+    row = rows.agg(F.min("datetime"), F.max("datetime")).first()
+    return row[0], row[1]
+
+
+def within_span(stored: DataFrame, span: tuple | None) -> DataFrame:
+    """Stored rows inside a literal time span.
+
+    Files are time-sorted within each series, so a literal range on
+    ``datetime`` lets Parquet skip whole row groups outside it.
+    """
+    if span is None:
+        return stored
+    lo, hi = span
+    if lo is None:
+        return stored.where(F.lit(False))
+    # Text literals cast to TIMESTAMP_NTZ carry no zone, whatever the session's.
+    lo_text, hi_text = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (lo, hi))
+    return stored.where(F.col("datetime").between(lo_text, hi_text))
+
+
+def stored_keys_near(stored: DataFrame, rows: DataFrame, kind: Kind, span: tuple | None = None) -> DataFrame:
     """Keys of stored rows that could collide with ``rows``.
 
-    Only the series present in ``rows`` and their time span can collide.  The
-    join on the partition columns lets Spark prune the store's partitions, and
-    the span filter trims what remains, so the store is never shuffled whole.
+    Only the series present in ``rows`` and their time span can collide.
+    The store scan is limited to those series' partitions and, when ``span``
+    (the overall time span of ``rows``) is given, to that span inside the
+    time-sorted files; the per-series span filter trims what remains, so the
+    store is never read or shuffled whole.
     """
-    span = touched_ranges(rows, kind)
+    per_series = touched_ranges(rows, kind)
+    candidates = restrict_to_series(stored.select(*kind.key), per_series, list(kind.series))
     return (
-        stored.select(*kind.key)
-        .join(span, list(kind.series))
+        within_span(candidates, span)
+        .join(per_series, list(kind.series))
         .where(F.col("datetime").between(F.col("lo"), F.col("hi")))
         .select(*kind.key)
     )
 
 
-def resolve_first_writes(rows: DataFrame, stored: DataFrame, kind: Kind) -> DataFrame:
+def resolve_first_writes(rows: DataFrame, stored: DataFrame, kind: Kind, span: tuple | None = None) -> DataFrame:
     """Add ``stored``: whether the first-write-wins save stores the row.
 
     ``rows`` are normalized rows of accepted batches (with ``batch_id``);
-    ``stored`` is what the store held before them.
+    ``stored`` is what the store held before them; ``span`` optionally gives
+    the overall time span of ``rows`` to prune the store scan.
     """
     key = kind.key
-    held = stored_keys_near(stored, rows, kind)
+    held = stored_keys_near(stored, rows, kind, span)
     claims = rows.select(*key, "batch_id", F.lit(False).alias("_held")).unionByName(
         held.select(*key, F.lit(None).cast("long").alias("batch_id"), F.lit(True).alias("_held"))
     )

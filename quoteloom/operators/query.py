@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.time import DEFAULT_DB_TZ, parse_bound, wall_micros
+from quoteloom.operators.ingest import within_span
 from quoteloom.schema import LOAD_GATEWAY_NAME, Kind
 
 # Width of the time buckets that split a range join: a request is matched
@@ -57,6 +58,10 @@ def load_ranges(
         parse_bound("start_text", db_tz).alias("range_start"),
         parse_bound("end_text", db_tz).alias("range_end"),
     ).where(F.col("range_start") <= F.col("range_end"))
+    # The overall requested span is pushed into the store scan, where
+    # time-sorted files let Parquet skip row groups outside it.
+    overall = bounds.agg(F.min("range_start"), F.max("range_end")).first()
+    stored = within_span(stored, (overall[0], overall[1]))
     bounds = bounds.withColumn(
         "_bucket",
         F.explode(F.sequence(_bucket("range_start", bucket_seconds), _bucket("range_end", bucket_seconds))),

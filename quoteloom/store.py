@@ -38,6 +38,7 @@ from quoteloom.operators.ingest import (
     normalize,
     quarantined,
     resolve_first_writes,
+    time_span,
     touched_ranges,
 )
 from quoteloom.operators.overview import (
@@ -207,7 +208,7 @@ class MarketStore:
         checked = check_batches(feed, kind, exchange_codes, interval_codes).persist(StorageLevel.MEMORY_AND_DISK)
         self.put_quarantine(kind, checked)
         accepted = normalize(checked, kind, self.db_tz)
-        rows = resolve_first_writes(accepted, self.data(kind), kind)
+        rows = resolve_first_writes(accepted, self.data(kind), kind, time_span(accepted))
         return SaveResult(rows=rows, accepted=accepted, checked=checked)
 
     def commit(self, kind: Kind, result: SaveResult) -> None:

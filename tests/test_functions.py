@@ -198,3 +198,12 @@ def test_distinct_times_are_close(spark):
         assert r["rows"] == rows
         assert abs(r["distinct_times"] - distinct) <= 0.05 * distinct
 
+
+
+def test_span_pushdown_is_zone_free(spark, los_angeles):
+    from quoteloom.operators.ingest import within_span
+
+    df = spark.createDataFrame([(datetime(2025, 6, 2, 10, 0, 0, 5),), (datetime(2025, 6, 2, 11),)], "datetime timestamp_ntz")
+    kept = within_span(df, (datetime(2025, 6, 2, 10, 0, 0, 5), datetime(2025, 6, 2, 10, 30))).collect()
+    assert [r[0] for r in kept] == [datetime(2025, 6, 2, 10, 0, 0, 5)]
+    assert within_span(df, (None, None)).count() == 0

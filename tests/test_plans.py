@@ -81,3 +81,30 @@ def test_gap_windows_are_split_by_time_bucket(spark):
     plan = plan_of(history_jobs.tick_gaps(spark, data_dir("sf0.001")))
     windows = [line for line in plan.splitlines() if line.startswith("Arguments: [lag(datetime")]
     assert windows and all("_b" in line for line in windows)
+
+
+def test_saved_files_are_time_sorted(spark):
+    from quoteloom.plans.store_jobs import saved_store
+
+    saved = saved_store(spark, data_dir("sf0.001"), TICK)
+    per_file = saved.data(TICK).selectExpr("_metadata.file_path AS f", "datetime").toPandas()
+    assert per_file["f"].nunique() > 1
+    for _, group in per_file.groupby("f", sort=False):
+        assert group["datetime"].is_monotonic_increasing
+
+
+def test_save_lookup_reads_touched_partitions_within_the_batch_span(spark):
+    from quoteloom.plans.store_jobs import seeded_store
+    from quoteloom.sources.tables import read_codes, read_feed
+
+    folder = data_dir("sf0.001")
+    saved = seeded_store(spark, folder, (TICK,))
+    ex, _ = read_codes(spark, folder)
+    feed = read_feed(spark, folder, TICK)
+    first_batch = feed.agg({"batch_id": "min"}).first()[0]
+    result = saved.resolve_feed(TICK, feed.where(f"batch_id = {first_batch}"), ex)
+    plan = plan_of(result.rows)
+    scan = plan.split("Scan parquet spark_catalog")[2]
+    assert "struct(symbol" in scan.split("PartitionFilters:")[1].splitlines()[0]
+    assert "GreaterThanOrEqual(datetime" in scan.split("PushedFilters:")[1].splitlines()[0]
+    result.checked.unpersist()
