@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.time import DEFAULT_DB_TZ, parse_bound, wall_micros
 from quoteloom.operators.ingest import within_span
+from quoteloom.operators.series import restrict_to_series
 from quoteloom.schema import LOAD_GATEWAY_NAME, Kind
 
 # Width of the time buckets that split a range join: a request is matched
@@ -46,8 +47,9 @@ def load_ranges(
     """Answer load requests: every stored row of the request's series within
     its closed range, as ``request_id`` + store columns + ``gateway_name``.
 
-    The range join is an equi-join on (series, time bucket) followed by the
-    exact bound check.  Each request is expanded into the buckets its range
+    Only the requested series' partitions are read, within the overall
+    requested span.  The range join is an equi-join on (series, time bucket)
+    followed by the exact bound check.  Each request is expanded into the buckets its range
     covers, so a busy series is spread over many join tasks instead of one,
     and requests for the same series never multiply each other's work beyond
     their own ranges.  Rows come back ordered by request and time.
@@ -61,7 +63,7 @@ def load_ranges(
     # The overall requested span is pushed into the store scan, where
     # time-sorted files let Parquet skip row groups outside it.
     overall = bounds.agg(F.min("range_start"), F.max("range_end")).first()
-    stored = within_span(stored, (overall[0], overall[1]))
+    stored = within_span(restrict_to_series(stored, bounds, series), (overall[0], overall[1]))
     bounds = bounds.withColumn(
         "_bucket",
         F.explode(F.sequence(_bucket("range_start", bucket_seconds), _bucket("range_end", bucket_seconds))),
