@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.codes import flag_problems
 from quoteloom.functions.time import DEFAULT_DB_TZ, to_store_time
-from quoteloom.operators.series import restrict_to_series
+from quoteloom.operators.series import localize, restrict_to_series
 from quoteloom.schema import Kind
 
 
@@ -73,12 +73,6 @@ def touched_ranges(rows: DataFrame, kind: Kind) -> DataFrame:
     )
 
 
-def time_span(rows: DataFrame) -> tuple:
-    """Least and greatest ``datetime`` of ``rows`` (None, None when empty)."""
-    row = rows.agg(F.min("datetime"), F.max("datetime")).first()
-    return row[0], row[1]
-
-
 def within_span(stored: DataFrame, span: tuple | None) -> DataFrame:
     """Stored rows inside a literal time span.
 
@@ -95,34 +89,44 @@ def within_span(stored: DataFrame, span: tuple | None) -> DataFrame:
     return stored.where(F.col("datetime").between(lo_text, hi_text))
 
 
-def stored_keys_near(stored: DataFrame, rows: DataFrame, kind: Kind, span: tuple | None = None) -> DataFrame:
+def stored_keys_near(stored: DataFrame, rows: DataFrame, kind: Kind, prune: bool = False) -> DataFrame:
     """Keys of stored rows that could collide with ``rows``.
 
-    Only the series present in ``rows`` and their time span can collide.
-    The store scan is limited to those series' partitions and, when ``span``
-    (the overall time span of ``rows``) is given, to that span inside the
-    time-sorted files; the per-series span filter trims what remains, so the
-    store is never read or shuffled whole.
+    Only the series present in ``rows`` and their time span can collide, so
+    the stored side is joined to the per-series span of ``rows`` and never
+    read or shuffled whole.  Over a partitioned store, set ``prune``: the
+    per-series summary is then computed once and held as a small literal
+    table, which limits the scan to those series' partitions and, through
+    the overall time span, to matching row groups of the time-sorted files,
+    whatever the planner's size estimates.  Without it, dynamic partition
+    pruning applies when the planner broadcasts the summary.
     """
+    series = list(kind.series)
     per_series = touched_ranges(rows, kind)
-    candidates = restrict_to_series(stored.select(*kind.key), per_series, list(kind.series))
+    candidates = stored.select(*kind.key)
+    if prune:
+        per_series, listed = localize(per_series)
+        candidates = restrict_to_series(candidates, per_series, series)
+        if listed is not None:
+            los = [r["lo"] for r in listed if r["lo"] is not None]
+            his = [r["hi"] for r in listed if r["hi"] is not None]
+            candidates = within_span(candidates, (min(los), max(his)) if los else (None, None))
     return (
-        within_span(candidates, span)
-        .join(per_series, list(kind.series))
+        candidates.join(per_series, series)
         .where(F.col("datetime").between(F.col("lo"), F.col("hi")))
         .select(*kind.key)
     )
 
 
-def resolve_first_writes(rows: DataFrame, stored: DataFrame, kind: Kind, span: tuple | None = None) -> DataFrame:
+def resolve_first_writes(rows: DataFrame, stored: DataFrame, kind: Kind, prune: bool = False) -> DataFrame:
     """Add ``stored``: whether the first-write-wins save stores the row.
 
     ``rows`` are normalized rows of accepted batches (with ``batch_id``);
-    ``stored`` is what the store held before them; ``span`` optionally gives
-    the overall time span of ``rows`` to prune the store scan.
+    ``stored`` is what the store held before them; ``prune`` is as for
+    :func:`stored_keys_near`.
     """
     key = kind.key
-    held = stored_keys_near(stored, rows, kind, span)
+    held = stored_keys_near(stored, rows, kind, prune)
     claims = rows.select(*key, "batch_id", F.lit(False).alias("_held")).unionByName(
         held.select(*key, F.lit(None).cast("long").alias("batch_id"), F.lit(True).alias("_held"))
     )

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.time import to_store_time
-from quoteloom.operators.series import restrict_to_series
 from quoteloom.schema import ASK_PRICES, BID_PRICES, Kind
 
 
@@ -95,13 +94,13 @@ def ignored_corrections(rows: DataFrame, stored_before: DataFrame, kind: Kind) -
     key was already stored is compared with the rows stored under that key
     when its batch arrived: the store's rows when the key was there before,
     else the rows of the earlier batch that stored it.  Nulls agree with
-    nulls and NaN with NaN.
+    nulls and NaN with NaN.  Over a partitioned store, the key semi-join lets
+    dynamic partition pruning skip series without skipped rows.
     """
     key = kind.key
     skipped = rows.where(~F.col("stored"))
     keys = skipped.select(*key).distinct()
-    candidates = restrict_to_series(stored_before, skipped, list(kind.series))
-    versions = candidates.select(*key, *kind.measures).join(keys, key, "left_semi").unionByName(
+    versions = stored_before.select(*key, *kind.measures).join(keys, key, "left_semi").unionByName(
         rows.where("stored").select(*key, *kind.measures)
     )
     cond = [skipped[c] == versions[c] for c in key] + [
@@ -119,7 +118,7 @@ def late_rows(rows: DataFrame, stored_before: DataFrame, kind: Kind) -> DataFram
     """
     series = list(kind.series)
     new = rows.where("stored")
-    hist = restrict_to_series(stored_before, new, series).groupBy(*series).agg(
+    hist = stored_before.join(new.select(*series).distinct(), series, "left_semi").groupBy(*series).agg(
         F.min("datetime").alias("_h_lo"), F.max("datetime").alias("_h_hi")
     )
     per_batch = new.groupBy(*series, "batch_id").agg(

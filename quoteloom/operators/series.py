@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteloom.session import SMALL_LIST_LIMIT
 
@@ -27,3 +28,41 @@ def restrict_to_series(df: DataFrame, series: DataFrame, cols: list[str]) -> Dat
     target = F.struct(*[F.col(c).alias(c) for c in cols])
     values = [F.struct(*[F.lit(r[c]).alias(c) for c in cols]) for r in rows]
     return df.where(target.isin(values))
+
+
+# Largest summary held as a literal local table.
+LOCAL_TABLE_LIMIT = 2_000
+
+
+def _literal(value, data_type: T.DataType):
+    if value is None:
+        return F.lit(None).cast(data_type)
+    if isinstance(data_type, T.TimestampNTZType):
+        # Text cast to TIMESTAMP_NTZ carries no zone, whatever the session's.
+        return F.lit(value.isoformat(sep=" ")).cast(data_type)
+    if isinstance(data_type, T.TimestampType):
+        return F.timestamp_micros(F.lit(round(value.timestamp() * 1_000_000)))
+    return F.lit(value).cast(data_type)
+
+
+def local_table(spark: SparkSession, rows: list, schema: T.StructType) -> DataFrame:
+    """A DataFrame of literal rows, built inside the JVM (no Python workers)."""
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    structs = [
+        F.struct(*[_literal(r[f.name], f.dataType).alias(f.name) for f in schema.fields]) for r in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def localize(df: DataFrame, limit: int = LOCAL_TABLE_LIMIT) -> tuple[DataFrame, list | None]:
+    """``df`` computed once and held as a small literal table, with its rows,
+    when it has at most ``limit`` rows; otherwise ``(df, None)``.
+
+    Later uses then cost no job, and Spark knows the table's exact size, so a
+    join with it is a broadcast of a checked size.
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return df, None
+    return local_table(df.sparkSession, rows, df.schema), rows

@@ -38,7 +38,6 @@ from quoteloom.operators.ingest import (
     normalize,
     quarantined,
     resolve_first_writes,
-    time_span,
     touched_ranges,
 )
 from quoteloom.operators.overview import (
@@ -47,7 +46,7 @@ from quoteloom.operators.overview import (
     rebuild_overview,
     upsert_overview,
 )
-from quoteloom.operators.series import restrict_to_series
+from quoteloom.operators.series import localize, restrict_to_series
 from quoteloom.schema import BAR, TICK, Kind
 from quoteloom.session import new_path, pin
 
@@ -185,7 +184,7 @@ class MarketStore:
 
     def save_rows(self, kind: Kind, rows: DataFrame) -> None:
         """First-write-wins save of normalized rows (``batch_id`` plus store columns)."""
-        resolved = resolve_first_writes(rows, self.data(kind), kind)
+        resolved = resolve_first_writes(rows, self.data(kind), kind, prune=True)
         self.commit(kind, SaveResult(rows=resolved, accepted=rows, checked=rows))
 
     def save(self, kind: Kind, rows: DataFrame) -> None:
@@ -208,7 +207,7 @@ class MarketStore:
         checked = check_batches(feed, kind, exchange_codes, interval_codes).persist(StorageLevel.MEMORY_AND_DISK)
         self.put_quarantine(kind, checked)
         accepted = normalize(checked, kind, self.db_tz)
-        rows = resolve_first_writes(accepted, self.data(kind), kind, time_span(accepted))
+        rows = resolve_first_writes(accepted, self.data(kind), kind, prune=True)
         return SaveResult(rows=rows, accepted=accepted, checked=checked)
 
     def commit(self, kind: Kind, result: SaveResult) -> None:
@@ -237,6 +236,7 @@ class MarketStore:
         The count is taken from the stored data of those series, so it is
         right even after a save that stopped between its two writes.
         """
+        ranges, _ = localize(ranges)
         recount = count_priced(restrict_to_series(self.data(kind), ranges, list(kind.series)), kind)
         old = self.overview(kind)
         changed = extend_overview(old, ranges, recount, kind)
@@ -278,7 +278,10 @@ class MarketStore:
             new_rows = rows.select(*kind.column_names)
         else:
             batch = rows.select(F.lit(0).cast("long").alias("batch_id"), *kind.column_names)
-            new_rows = resolve_first_writes(batch, self.data(kind), kind).where("stored").select(*kind.column_names)
+            new_rows = (
+                resolve_first_writes(batch, self.data(kind), kind, prune=True)
+                .where("stored").select(*kind.column_names)
+            )
         self.append(kind, new_rows)
         series = rows.select(*kind.series).distinct()
         truth = rebuild_overview(restrict_to_series(self.data(kind), series, list(kind.series)), kind)

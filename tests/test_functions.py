@@ -207,3 +207,15 @@ def test_span_pushdown_is_zone_free(spark, los_angeles):
     kept = within_span(df, (datetime(2025, 6, 2, 10, 0, 0, 5), datetime(2025, 6, 2, 10, 30))).collect()
     assert [r[0] for r in kept] == [datetime(2025, 6, 2, 10, 0, 0, 5)]
     assert within_span(df, (None, None)).count() == 0
+
+
+def test_local_table_round_trips_values(spark, los_angeles):
+    from quoteloom.operators.series import local_table
+
+    schema = "s string, n long, x double, t timestamp_ntz, i timestamp"
+    rows = spark.createDataFrame(
+        [("a'b", 1, 2.5, datetime(2025, 6, 2, 10, 0, 0, 7), utc(2025, 6, 2, 1, 0)), (None, None, None, None, None)], schema
+    ).collect()
+    table = local_table(spark, rows, spark.createDataFrame([], schema).schema)
+    assert sorted(map(tuple, table.collect()), key=str) == sorted(map(tuple, rows), key=str)
+    assert local_table(spark, [], table.schema).count() == 0
