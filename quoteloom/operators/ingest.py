@@ -106,7 +106,7 @@ def stored_keys_near(stored: DataFrame, rows: DataFrame, kind: Kind, prune: bool
     candidates = stored.select(*kind.key)
     if prune:
         per_series, listed = localize(per_series)
-        candidates = restrict_to_series(candidates, per_series, series)
+        candidates = restrict_to_series(candidates, per_series, series, listed)
         if listed is not None:
             los = [r["lo"] for r in listed if r["lo"] is not None]
             his = [r["hi"] for r in listed if r["hi"] is not None]

@@ -9,25 +9,27 @@ from pyspark.sql import types as T
 from quoteloom.session import SMALL_LIST_LIMIT
 
 
-def restrict_to_series(df: DataFrame, series: DataFrame, cols: list[str]) -> DataFrame:
+def restrict_to_series(df: DataFrame, series: DataFrame, cols: list[str], listed: list | None = None) -> DataFrame:
     """Rows of ``df`` whose series (``cols``, exact text) appears in ``series``.
 
     A short list of series becomes a literal ``IN`` filter over the partition
     columns, which Spark answers by listing only those partitions.  A long
     list is a left-semi join instead, still pruned at run time by dynamic
-    partition pruning.
+    partition pruning.  ``listed`` may give the rows of ``series`` already
+    collected, which saves the job that would collect them.
     """
-    wanted = series.select(*cols).where(
-        F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False)
-    ).distinct()
-    rows = wanted.limit(SMALL_LIST_LIMIT + 1).collect()
-    if len(rows) > SMALL_LIST_LIMIT:
-        return df.join(wanted, cols, "left_semi")
-    if not rows:
+    if listed is None:
+        wanted = series.select(*cols).where(
+            F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False)
+        ).distinct()
+        listed = wanted.limit(SMALL_LIST_LIMIT + 1).collect()
+        if len(listed) > SMALL_LIST_LIMIT:
+            return df.join(wanted, cols, "left_semi")
+    values = sorted({tuple(r[c] for c in cols) for r in listed if all(r[c] is not None for c in cols)})
+    if not values:
         return df.where(F.lit(False))
     target = F.struct(*[F.col(c).alias(c) for c in cols])
-    values = [F.struct(*[F.lit(r[c]).alias(c) for c in cols]) for r in rows]
-    return df.where(target.isin(values))
+    return df.where(target.isin([F.struct(*[F.lit(v).alias(c) for c, v in zip(cols, t)]) for t in values]))
 
 
 # Largest summary held as a literal local table.

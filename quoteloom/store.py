@@ -236,8 +236,8 @@ class MarketStore:
         The count is taken from the stored data of those series, so it is
         right even after a save that stopped between its two writes.
         """
-        ranges, _ = localize(ranges)
-        recount = count_priced(restrict_to_series(self.data(kind), ranges, list(kind.series)), kind)
+        ranges, listed = localize(ranges)
+        recount = count_priced(restrict_to_series(self.data(kind), ranges, list(kind.series), listed), kind)
         old = self.overview(kind)
         changed = extend_overview(old, ranges, recount, kind)
         self.replace_overview(kind, upsert_overview(old, changed, kind))
