@@ -7,6 +7,7 @@ import pytest
 from rows import BAR, TICK, codes, feed, naive, overview_rows, stored_prices, utc
 from quoteloom.functions.time import from_store_time
 from quoteloom.operators.query import load_series
+from quoteloom.plans.store_jobs import fragmented_series
 from quoteloom.store import MarketStore
 
 T1, T2, T3 = utc(2024, 1, 2, 9, 30), utc(2024, 1, 2, 9, 31), utc(2024, 1, 2, 9, 32)
@@ -229,6 +230,8 @@ def test_compaction_of_many_small_saves(spark, kind):
     for i in range(10):
         save(spark, store, kind, [dict(symbol="S1", at=utc(2024, 1, 2, 9, i), price=float(i), batch_id=i)])
     before = store.file_counts(kind).first()["files"]
+    listed = fragmented_series(store).where(f"kind = '{kind.name}'").collect()
+    assert [(r["symbol"], r["files"], r["rows"]) for r in listed] == [("S1", before, 10)]
     rows_before = sorted(map(tuple, store.data(kind).collect()))
     ov_before = overview_rows(store, kind)
     store.compact(kind)
@@ -237,6 +240,7 @@ def test_compaction_of_many_small_saves(spark, kind):
     assert overview_rows(store, kind) == ov_before
     store.compact(kind)
     assert sorted(map(tuple, store.data(kind).collect())) == rows_before
+    assert fragmented_series(store).where(f"kind = '{kind.name}'").count() == 0
 
 
 def test_rezone_moves_times_and_overview(spark):
