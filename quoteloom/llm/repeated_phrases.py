@@ -11,10 +11,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +24,9 @@ from pyspark.sql import types as T
 from quoteloom.llm.frames import window_hashes, word_hashes
 from quoteloom.llm.line_labels import KIND, SPACE
 
-BLOCK_CHARS = 4_000_000  # text in a block of documents
-SHARD_CHARS = 16_000_000  # text whose window hashes one task compares
+BLOCK_CHARS = 3_000_000  # text in a block of documents
+SHARD_CHARS = 8_000_000  # text whose window hashes one task compares
+SLICE_BYTES = 8_000_000  # text whose windows are hashed at once
 AUTOMATON_WORDS = 500_000
 NO_ID = np.iinfo(np.int64).max  # a row without an id comes after all others
 
@@ -63,7 +66,7 @@ def recurring(docs: DataFrame, width: int, shards: int, blocks: int) -> DataFram
     schema = "key int, hashes binary, docs binary, known boolean"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(_slices, batches)):
             ids = np.array([NO_ID if i is None else i for i in batch.column(0).to_pylist()], np.int64)
             found = [np.unique(window_hashes(word_hashes(t.encode().split()), width)) for t in batch.column(1).to_pylist()]
             hashes, owners = np.concatenate([np.zeros(0, np.uint64), *found]), np.repeat(ids, [len(f) for f in found])
@@ -88,6 +91,15 @@ def recurring(docs: DataFrame, width: int, shards: int, blocks: int) -> DataFram
     return asked.select(group, "*").groupBy("group").applyInArrow(pass_or_answer, "key int, hashes binary, docs binary")
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``SLICE_BYTES`` of text each, so that memory doesn't follow the length of texts."""
+    part = np.cumsum(pc.binary_length(batch.column(1)).to_numpy()) // SLICE_BYTES
+    edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+    for a, b in zip(edges, edges[1:], strict=False):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
 def _block(ids: np.ndarray, blocks: int) -> np.ndarray:
     """The block of each document id, the same as ``_block_column``."""
     return np.mod(ids, blocks)
