@@ -26,7 +26,7 @@ from quoteloom.llm.line_labels import KIND, SPACE
 
 BLOCK_CHARS = 3_000_000  # text in a block of documents
 SHARD_CHARS = 8_000_000  # text whose window hashes one task compares
-SLICE_BYTES = 8_000_000  # text whose windows are hashed at once
+SLICE_BYTES = 4_000_000  # text whose windows are hashed at once
 AUTOMATON_WORDS = 500_000
 NO_ID = np.iinfo(np.int64).max  # a row without an id comes after all others
 

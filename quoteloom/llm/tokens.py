@@ -11,7 +11,7 @@ import tiktoken
 
 #: How a text is cut before merging; each match is encoded by itself.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 200_000  # kept by each process; frequent words come early
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,10 +39,9 @@ class Encoder:
             new = {w for w, ids in zip(words, found, strict=True) if ids is None}
             if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
                 return np.frombuffer(self._ids(text), np.uint32)
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
             fresh = {w: self._ids(" " + w) for w in new}
-            self.known |= fresh
+            if len(self.known) < KNOWN_WORDS:
+                self.known |= fresh
             found = [ids if ids is not None else fresh[w] for w, ids in zip(words, found, strict=True)]
         if words and first[-1:].isspace():
             return np.frombuffer(self._ids(text), np.uint32)
