@@ -16,8 +16,8 @@ DEFAULT_DB_TZ = "UTC"
 
 # 'YYYY-MM-DD HH:MM:SS' with an optional fraction of up to six digits.
 WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-# The same followed by a UTC offset '+HH:MM' (or '-HH:MM'): an instant.
-ZONED_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?)([+-]\d{2}:\d{2})$"
+# The same followed by a UTC offset '+HH:MM' of at most 18 hours: an instant.
+ZONED_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?)(\+(?:(?:0\d|1[0-7]):[0-5]\d|18:00))$"
 
 
 def _col(c) -> Column:
@@ -33,6 +33,15 @@ def wall_micros(wall) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), _col(wall))
 
 
+def truncate_wall(wall, unit: str) -> Column:
+    """Start of the ``minute`` or ``hour`` that holds a wall-clock time, whatever the session's zone."""
+    if unit not in ("minute", "hour"):
+        raise ValueError(f"unknown unit: {unit}")
+    wall = _col(wall)
+    minutes = F.minute(wall) if unit == "hour" else F.lit(0)
+    return wall - F.make_dt_interval(F.lit(0), F.lit(0), minutes, F.extract(F.lit("SECOND"), wall))
+
+
 def utc_wall_clock(instant) -> Column:
     """UTC wall-clock time (TIMESTAMP_NTZ) of an instant (TIMESTAMP)."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _epoch())

@@ -19,11 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BAR_OUTPUT = [
-    "symbol", "exchange", "datetime", "interval",
-    "open_price", "high_price", "low_price", "close_price",
-    "volume", "turnover", "open_interest",
-]
+from quoteloom.functions.time import truncate_wall
 
 
 def _usable(c: str) -> Column:
@@ -43,7 +39,7 @@ def _last_by_time(value: str, when: Column | None = None) -> Column:
 def minute_bar_state(ticks: DataFrame) -> DataFrame:
     """Mergeable per-minute state from priced ticks (null or NaN prices are ignored)."""
     priced = ticks.where(_usable("last_price")).withColumn(
-        "_minute", F.date_trunc("minute", "datetime")
+        "_minute", truncate_wall("datetime", "minute")
     )
     return priced.groupBy("symbol", "exchange", "_minute").agg(
         F.min(F.struct(F.col("datetime").alias("t"), (-F.col("last_price")).alias("v"))).alias("_open"),
@@ -104,7 +100,7 @@ def resample_bars(bars: DataFrame, source_interval: str = "1m", unit: str = "hou
     turnover the sums (null when all are missing).
     """
     rows = bars.where(F.col("interval") == source_interval).withColumn(
-        "_bucket", F.date_trunc(unit, "datetime").cast("timestamp_ntz")
+        "_bucket", truncate_wall("datetime", unit)
     )
     agg = rows.groupBy("symbol", "exchange", "_bucket").agg(
         _first_by_time("open_price").alias("_open"),

@@ -107,10 +107,7 @@ def stored_keys_near(stored: DataFrame, rows: DataFrame, kind: Kind, prune: bool
     if prune:
         per_series, listed = localize(per_series)
         candidates = restrict_to_series(candidates, per_series, series, listed)
-        if listed is not None:
-            los = [r["lo"] for r in listed if r["lo"] is not None]
-            his = [r["hi"] for r in listed if r["hi"] is not None]
-            candidates = within_span(candidates, (min(los), max(his)) if los else (None, None))
+        candidates = within_span(candidates, tuple(per_series.agg(F.min("lo"), F.max("hi")).first()))
     return (
         candidates.join(per_series, series)
         .where(F.col("datetime").between(F.col("lo"), F.col("hi")))

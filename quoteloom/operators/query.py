@@ -64,10 +64,12 @@ def load_ranges(
     # time-sorted files let Parquet skip row groups outside it.
     overall = bounds.agg(F.min("range_start"), F.max("range_end")).first()
     stored = within_span(restrict_to_series(stored, bounds, series), (overall[0], overall[1]))
-    bounds = bounds.withColumn(
-        "_bucket",
-        F.explode(F.sequence(_bucket("range_start", bucket_seconds), _bucket("range_end", bucket_seconds))),
-    ).select("request_id", *series, "range_start", "range_end", "_bucket")
+    # A range may reach far beyond what is stored; only buckets that can hold rows are made.
+    held = stored.agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"))
+    first, last = held.select(_bucket("first", bucket_seconds), _bucket("last", bucket_seconds)).first()
+    low = F.greatest(_bucket("range_start", bucket_seconds), F.lit(first).cast("long"))
+    high = F.least(_bucket("range_end", bucket_seconds), F.lit(last).cast("long"))
+    bounds = bounds.withColumn("_bucket", F.explode(F.when(low <= high, F.sequence(low, high)))).select("request_id", *series, "range_start", "range_end", "_bucket")
     rows = stored.withColumn("_bucket", _bucket("datetime", bucket_seconds))
     matched = rows.join(bounds, [*series, "_bucket"]).where(
         F.col("datetime").between(F.col("range_start"), F.col("range_end"))
@@ -112,11 +114,10 @@ def checked_overview(overview: DataFrame, kind: Kind, exchange_codes: DataFrame,
     if kind.has_interval:
         df = is_member(df, "interval", interval_codes, "code", "_iv_ok")
         ok = ok & F.col("_iv_ok")
-    guard = F.when(ok, F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("overview row with an unknown code: "),
-                               F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("<null>")) for c in kind.series])))
-    )
-    return df.where(guard).select(*kind.overview_columns)
+    unknown = df.where(~ok).select(*kind.series).first()
+    if unknown:
+        raise ValueError(f"overview row with an unknown code: {' '.join(map(str, unknown))}")
+    return df.select(*kind.overview_columns)
 
 
 def snapshot_at(stored: DataFrame, kind: Kind, at: str, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:

@@ -82,7 +82,9 @@ class SaveResult:
 class MarketStore:
     """Bars and ticks of many series, saved first-write-wins.
 
-    ``db_tz`` is the zone whose wall-clock time the store keeps.
+    ``db_tz`` is the zone whose wall-clock time a new store keeps.  It is a
+    property of each stored table, so a store that is opened again goes on in
+    its own zone.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str, db_tz: str = DEFAULT_DB_TZ):
@@ -118,7 +120,8 @@ class MarketStore:
             sql(
                 f"CREATE TABLE IF NOT EXISTS {self.table(kind)} ({_ddl_columns(kind.schema.fields)}) "
                 f"USING parquet PARTITIONED BY ({parts}) "
-                "OPTIONS ('partitionOverwriteMode' = 'dynamic')"
+                "OPTIONS ('partitionOverwriteMode' = 'dynamic') "
+                f"TBLPROPERTIES ('db_tz' = {sql_text(self.db_tz)})"
             )
             sql(
                 f"CREATE TABLE IF NOT EXISTS {self.overview_table(kind)} "
@@ -130,7 +133,12 @@ class MarketStore:
                 f"({_ddl_columns(quarantine_fields)}, `bad` BOOLEAN) USING parquet"
             )
 
-    def _read(self, name: str) -> DataFrame:
+    def zone(self, kind: Kind) -> str:
+        """The zone whose wall-clock time the stored rows of ``kind`` show."""
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.table(kind)}").where("key = 'db_tz'").first()
+        return properties["value"] if properties else self.db_tz
+
+    def read(self, name: str) -> DataFrame:
         """Current contents of a store table.
 
         Writes may come from another session (a streaming micro-batch runs in
@@ -141,13 +149,13 @@ class MarketStore:
 
     def data(self, kind: Kind) -> DataFrame:
         """Stored rows of ``kind``, columns in logical order."""
-        return self._read(self.table(kind)).select(*kind.column_names)
+        return self.read(self.table(kind)).select(*kind.column_names)
 
     def overview(self, kind: Kind) -> DataFrame:
-        return self._read(self.overview_table(kind)).select(*kind.overview_columns)
+        return self.read(self.overview_table(kind)).select(*kind.overview_columns)
 
     def quarantine(self, kind: Kind) -> DataFrame:
-        return self._read(self.quarantine_table(kind))
+        return self.read(self.quarantine_table(kind))
 
     # -- writes -----------------------------------------------------------
 
@@ -171,13 +179,22 @@ class MarketStore:
         fixed.write.insertInto(self.overview_table(kind), overwrite=True)
 
     def put_quarantine(self, kind: Kind, checked: DataFrame) -> None:
-        """Append rejected batches not already quarantined, so a rerun adds nothing."""
+        """Append the rows of rejected batches that the quarantine does not hold yet.
+
+        A rerun adds nothing, while other rows that come under a known
+        ``batch_id`` are kept: rows are told apart by all their values, and of
+        equal ones as many are held as the largest delivery had.
+        """
         rows = quarantined(checked, kind)
         if rows.isEmpty():
             return
-        known = self.quarantine(kind).select("batch_id").distinct()
-        rows.join(known, "batch_id", "left_anti").select(*kind.feed_schema.fieldNames(), "bad").write.insertInto(
-            self.quarantine_table(kind)
+        row = F.xxhash64(*kind.feed_schema.fieldNames()).alias("_row")
+        known = self.quarantine(kind).groupBy("batch_id", row).agg(F.count(F.lit(1)).alias("_known"))
+        nth = F.row_number().over(Window.partitionBy("batch_id", "_row").orderBy("_row"))
+        (
+            rows.select("*", row).withColumn("_nth", nth).join(known, ["batch_id", "_row"], "left")
+            .where(F.col("_nth") > F.coalesce("_known", F.lit(0)))
+            .select(*kind.feed_schema.fieldNames(), "bad").write.insertInto(self.quarantine_table(kind))
         )
 
     # -- saving -------------------------------------------------------------
@@ -206,7 +223,7 @@ class MarketStore:
         """
         checked = check_batches(feed, kind, exchange_codes, interval_codes).persist(StorageLevel.MEMORY_AND_DISK)
         self.put_quarantine(kind, checked)
-        accepted = normalize(checked, kind, self.db_tz)
+        accepted = normalize(checked, kind, self.zone(kind))
         rows = resolve_first_writes(accepted, self.data(kind), kind, prune=True)
         return SaveResult(rows=rows, accepted=accepted, checked=checked)
 
@@ -336,7 +353,7 @@ class MarketStore:
 
     def file_counts(self, kind: Kind) -> DataFrame:
         """Per stored series: number of data files and rows."""
-        files = self._read(self.table(kind)).select(*kind.series, F.col("_metadata.file_path").alias("_file"))
+        files = self.read(self.table(kind)).select(*kind.series, F.col("_metadata.file_path").alias("_file"))
         return files.groupBy(*kind.series).agg(
             F.count_distinct("_file").alias("files"), F.count(F.lit(1)).alias("rows")
         )
@@ -368,7 +385,7 @@ class MarketStore:
         micros = wall_micros("datetime")
         slot = F.least(
             F.col("_slots") - 1,
-            F.floor((micros - F.col("_lo")) * F.col("_slots") / (F.col("_hi") - F.col("_lo") + 1)),
+            F.floor((micros - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + 1) * F.col("_slots")),
         ).cast("long")
         sliced = rows.join(plan, cols).join(span, cols).withColumn("_slot", slot)
         expected = plan.join(before, cols).agg(F.sum("rows")).first()[0] or 0
@@ -395,7 +412,7 @@ class MarketStore:
         )
         staged_cols = kind.data_columns + extra + list(kind.partition_cols)
         layout(rows, kind).select(*staged_cols).write.insertInto(staging)
-        staged = self._read(staging)
+        staged = self.read(staging)
         written = staged.count()
         if written != expected:
             raise RuntimeError(f"staging holds {written} rows, expected {expected}; store left as is")
@@ -413,14 +430,15 @@ class MarketStore:
         Series do not change, so every partition is rewritten in place from a
         checked staging copy.
         """
-        moved = self.data(kind).withColumn("datetime", rezone("datetime", self.db_tz, to_tz))
+        from_tz = self.zone(kind)
+        moved = self.data(kind).withColumn("datetime", rezone("datetime", from_tz, to_tz))
         expected = self.data(kind).count()
         if expected:
             self._rewrite_through_staging(kind, moved, expected, lambda rows, k: self._write_layout(rows, k), [])
         ov = self.overview(kind).select(
             *kind.series, "count",
-            rezone("start", self.db_tz, to_tz).alias("start"),
-            rezone("end", self.db_tz, to_tz).alias("end"),
+            rezone("start", from_tz, to_tz).alias("start"),
+            rezone("end", from_tz, to_tz).alias("end"),
         )
         self.replace_overview(kind, ov)
-        self.db_tz = to_tz
+        self.spark.sql(f"ALTER TABLE {self.table(kind)} SET TBLPROPERTIES ('db_tz' = {sql_text(to_tz)})")
