@@ -152,24 +152,31 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 8
     schema = "vec_id long, embedding array<double>, spots array<long>"
     spread = lambda df, window, queries: map_batches(df, place(window, queries), schema).select("vec_id", "embedding", F.explode("spots").alias("spot"))
 
+    # One sorted list for each query and range, merged by query: at most curves x (2 x window + 1) x k entries.
+    near = pa.struct([("away", pa.float64()), ("vec_id", pa.int64())])
+    lists = pa.schema([("query_id", pa.int64()), ("near", pa.list_(near))])
+
     def search(q: pa.Table, r: pa.Table) -> pa.Table:
         if not q.num_rows or not r.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+            return lists.empty_table()
         ids, query_ids = r["vec_id"].to_numpy(), q["vec_id"].to_numpy()
         data, asked_for = _matrix(r["embedding"].combine_chunks()), _matrix(q["embedding"].combine_chunks())
-        parts = [(query_ids[i : i + 512], *_best(asked_for[i : i + 512], query_ids[i : i + 512], data, ids, k)) for i in range(0, len(query_ids), 512)]
-        return pa.table({
-            "query_id": np.concatenate([own[which] for own, which, _, _ in parts]),
-            "vec_id": np.concatenate([ids[at] for _, _, at, _ in parts]),
-            "score": np.concatenate([score for *_, score in parts]),
-        })
+        parts = []
+        for i in range(0, len(query_ids), 512):
+            own = query_ids[i : i + 512]
+            which, at, score = _best(asked_for[i : i + 512], own, data, ids, k)
+            found = pa.StructArray.from_arrays([pa.array(-score), pa.array(ids[at])], fields=list(near))
+            ends = pa.array(np.searchsorted(which, np.arange(len(own) + 1)), pa.int32())
+            parts.append(pa.Table.from_arrays([pa.array(own), pa.ListArray.from_arrays(ends, found)], schema=lists))
+        return pa.concat_tables(parts)
 
     found = spread(asked, grid.window, True).groupBy("spot").cogroup(spread(rows, 0, False).groupBy("spot")).applyInArrow(
-        search, "query_id long, vec_id long, score double"
+        search, "query_id long, near array<struct<away double, vec_id long>>"
+    )
+    merged = found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k).alias("near"))
+    return merged.select("query_id", F.posexplode("near").alias("place", "row")).select(
+        "query_id", (F.col("place") + 1).alias("rank"), "row.vec_id", (-F.col("row.away")).alias("score")
     )
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return merged.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _cut(rows: DataFrame, grid: Curves, count: int) -> Curves:
