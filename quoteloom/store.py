@@ -10,8 +10,8 @@ Layout
 Every series is exactly one table partition, so loads, counts and deletes
 read or drop whole partitions.  Rows are time-sorted inside each file.  Saves
 only append; a delete drops partitions; compaction and re-zoning rewrite
-partitions from a checked staging copy, and the small overview table is
-rewritten from a checkpoint, never from the table being written.
+partitions from a checked staging copy, and the small overview is written as
+a new version, which readers see only once it is complete.
 
 There is no multi-statement transaction, so a save writes data first and the
 overview second, and the overview is always recomputed from the data of the
@@ -125,7 +125,8 @@ class MarketStore:
             )
             sql(
                 f"CREATE TABLE IF NOT EXISTS {self.overview_table(kind)} "
-                f"({_ddl_columns(kind.overview_schema.fields)}) USING parquet"
+                f"({_ddl_columns(kind.overview_schema.fields)}, `version` STRING) USING parquet "
+                f"PARTITIONED BY (`version`) TBLPROPERTIES ('db_tz' = {sql_text(self.db_tz)})"
             )
             quarantine_fields = list(kind.feed_schema.fields)
             sql(
@@ -133,10 +134,16 @@ class MarketStore:
                 f"({_ddl_columns(quarantine_fields)}, `bad` BOOLEAN) USING parquet"
             )
 
+    def _properties(self, table: str) -> dict[str, str]:
+        return dict(map(tuple, self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()))
+
+    def _set_properties(self, table: str, **values: str) -> None:
+        listed = ", ".join(f"'{name}' = {sql_text(value)}" for name, value in values.items())
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({listed})")
+
     def zone(self, kind: Kind) -> str:
         """The zone whose wall-clock time the stored rows of ``kind`` show."""
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.table(kind)}").where("key = 'db_tz'").first()
-        return properties["value"] if properties else self.db_tz
+        return self._properties(self.table(kind)).get("db_tz", self.db_tz)
 
     def read(self, name: str) -> DataFrame:
         """Current contents of a store table.
@@ -152,7 +159,10 @@ class MarketStore:
         return self.read(self.table(kind)).select(*kind.column_names)
 
     def overview(self, kind: Kind) -> DataFrame:
-        return self.read(self.overview_table(kind)).select(*kind.overview_columns)
+        """The current version of the overview."""
+        name = self.overview_table(kind)
+        version = self._properties(name).get("version", "")
+        return self.read(name).where(F.col("version") == version).select(*kind.overview_columns)
 
     def quarantine(self, kind: Kind) -> DataFrame:
         return self.read(self.quarantine_table(kind))
@@ -172,11 +182,20 @@ class MarketStore:
         """Append rows in store form, one partition per series, unchecked."""
         self._write_layout(rows, kind).select(*kind.table_columns).write.insertInto(self.table(kind))
 
-    def replace_overview(self, kind: Kind, overview: DataFrame) -> None:
-        """Overwrite the persisted overview; ``overview`` is pinned first
-        because it usually reads the table it replaces."""
-        fixed = pin(overview.select(*kind.overview_columns))
-        fixed.write.insertInto(self.overview_table(kind), overwrite=True)
+    def replace_overview(self, kind: Kind, overview: DataFrame, **properties: str) -> None:
+        """Write ``overview`` as a new version, then switch to it and set ``properties`` in one step.
+
+        A stop before the switch leaves the old version in force.  The version
+        before the new one stays for reads under way; all others are dropped.
+        """
+        name, new = self.overview_table(kind), uuid.uuid4().hex
+        old = self._properties(name).get("version")
+        overview.select(*kind.overview_columns, F.lit(new).alias("version")).write.insertInto(name)
+        self._set_properties(name, version=new, **properties)
+        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
+            version = partition.removeprefix("version=")
+            if version not in (old, new):
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`version` = {sql_text(version)})")
 
     def put_quarantine(self, kind: Kind, checked: DataFrame) -> None:
         """Append the rows of rejected batches that the quarantine does not hold yet.
@@ -221,6 +240,7 @@ class MarketStore:
         quarantine, the decision and the overview all read it; a lost block
         is recomputed from the feed.  Allow-lists may be DataFrames or lists.
         """
+        self._finish_rezone(kind)
         checked = check_batches(feed, kind, exchange_codes, interval_codes).persist(StorageLevel.MEMORY_AND_DISK)
         self.put_quarantine(kind, checked)
         accepted = normalize(checked, kind, self.zone(kind))
@@ -391,17 +411,17 @@ class MarketStore:
         expected = plan.join(before, cols).agg(F.sum("rows")).first()[0] or 0
         if expected == 0:
             return before
-        self._rewrite_through_staging(kind, sliced, expected, self._sliced_layout, ["_slot"])
+        staging = self._stage(kind, self._sliced_layout(sliced, kind), expected, ["_slot"])
+        self._overwrite(kind, self._sliced_layout(self.read(staging), kind))
+        self.spark.sql(f"DROP TABLE {staging}")
         return before
 
-    def _rewrite_through_staging(self, kind: Kind, rows: DataFrame, expected: int, layout, extra: list[str]) -> None:
-        """Replace the partitions ``rows`` cover, going through a staging table.
+    def _stage(self, kind: Kind, rows: DataFrame, expected: int, extra: list[str]) -> str:
+        """Write ``rows`` to a new table with the store's partitioning, plus ``extra`` columns.
 
-        ``rows`` are written to a staging table with the store's partitioning
-        (plus ``extra`` columns), its row count is checked against
-        ``expected``, and only then are the store's partitions overwritten
-        from the staging copy.  The store is never read and written by the
-        same job, and a failed check leaves it untouched.
+        The store's partitions are overwritten only from such a copy, once its
+        row count is as ``expected``, so no job reads and writes the store at
+        once and a failed check leaves it untouched.
         """
         staging = f"`{self.database}`.`{kind.name}_staging_{uuid.uuid4().hex[:8]}`"
         parts = ", ".join(f"`{c}`" for c in kind.partition_cols)
@@ -410,35 +430,54 @@ class MarketStore:
             f"CREATE TABLE {staging} ({_ddl_columns(kind.schema.fields)}{extra_ddl}) "
             f"USING parquet PARTITIONED BY ({parts})"
         )
-        staged_cols = kind.data_columns + extra + list(kind.partition_cols)
-        layout(rows, kind).select(*staged_cols).write.insertInto(staging)
-        staged = self.read(staging)
-        written = staged.count()
+        rows.select(*kind.data_columns, *extra, *kind.partition_cols).write.insertInto(staging)
+        written = self.read(staging).count()
         if written != expected:
+            self.spark.sql(f"DROP TABLE {staging}")
             raise RuntimeError(f"staging holds {written} rows, expected {expected}; store left as is")
-        layout(staged, kind).select(*kind.table_columns).write.insertInto(self.table(kind), overwrite=True)
-        self.spark.sql(f"DROP TABLE {staging}")
+        return staging
+
+    def _overwrite(self, kind: Kind, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` cover."""
+        rows.select(*kind.table_columns).write.insertInto(self.table(kind), overwrite=True)
 
     @staticmethod
     def _sliced_layout(rows: DataFrame, kind: Kind) -> DataFrame:
         parts = list(kind.partition_cols)
         return rows.repartition(*parts, "_slot").sortWithinPartitions(*parts, "datetime")
 
+    def move_zone(self, to_tz: str) -> None:
+        """Move the whole store, bars and ticks, to the zone ``to_tz``."""
+        for kind in (BAR, TICK):
+            self.rezone(kind, to_tz)
+
     def rezone(self, kind: Kind, to_tz: str) -> None:
         """Re-express every stored time and overview bound in ``to_tz``.
 
-        Series do not change, so every partition is rewritten in place from a
-        checked staging copy.
+        The moved rows are staged and checked, and the table then notes that
+        copy and the new zone.  Whatever follows can be repeated from the copy:
+        after a stop, the next call or save finishes the move, and no time is
+        shifted twice.
         """
+        self._finish_rezone(kind)
         from_tz = self.zone(kind)
-        moved = self.data(kind).withColumn("datetime", rezone("datetime", from_tz, to_tz))
-        expected = self.data(kind).count()
-        if expected:
-            self._rewrite_through_staging(kind, moved, expected, lambda rows, k: self._write_layout(rows, k), [])
-        ov = self.overview(kind).select(
-            *kind.series, "count",
-            rezone("start", from_tz, to_tz).alias("start"),
-            rezone("end", from_tz, to_tz).alias("end"),
-        )
-        self.replace_overview(kind, ov)
-        self.spark.sql(f"ALTER TABLE {self.table(kind)} SET TBLPROPERTIES ('db_tz' = {sql_text(to_tz)})")
+        if from_tz == to_tz:
+            return
+        rows = self.data(kind)
+        moved = rows.withColumn("datetime", rezone("datetime", from_tz, to_tz))
+        staging = self._stage(kind, self._write_layout(moved, kind), rows.count(), [])
+        self._set_properties(self.table(kind), moved_copy=staging, moving_to=to_tz)
+        self._finish_rezone(kind)
+
+    def _finish_rezone(self, kind: Kind) -> None:
+        noted = self._properties(self.table(kind))
+        staging, to_tz = noted.get("moved_copy"), noted.get("moving_to")
+        if not staging:
+            return
+        self._overwrite(kind, self._write_layout(self.read(staging), kind))
+        from_tz = self._properties(self.overview_table(kind)).get("db_tz", noted["db_tz"])
+        if from_tz != to_tz:
+            bounds = [rezone(c, from_tz, to_tz).alias(c) for c in ("start", "end")]
+            self.replace_overview(kind, self.overview(kind).select(*kind.series, "count", *bounds), db_tz=to_tz)
+        self._set_properties(self.table(kind), db_tz=to_tz, moved_copy="")
+        self.spark.sql(f"DROP TABLE IF EXISTS {staging}")

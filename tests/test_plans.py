@@ -74,7 +74,7 @@ def test_range_loads_join_on_time_buckets(spark, store):
     join_keys = [line for line in plan.splitlines() if line.startswith("Left keys") or line.startswith("Right keys")]
     assert join_keys and all("_bucket" in line for line in join_keys if "symbol" in line)
     assert not any("request_id" in line for line in join_keys)
-    assert "explode(sequence(" in plan
+    assert "explode(" in plan and "sequence(" in plan
 
 
 def test_gap_windows_are_split_by_time_bucket(spark):

@@ -85,6 +85,45 @@ def test_rezoning_ticks_leaves_bars_in_their_zone(spark):
     assert stored_prices(again, TICK) == [("S1", datetime(2024, 1, 2, 17, 30), 1.0)]
 
 
+def test_stopped_overview_write_leaves_the_old_version(spark, monkeypatch):
+    store = MarketStore.scratch(spark)
+    save(spark, store, TICK, [dict(symbol="S1", at=T1, price=1.0)])
+    before = store.overview(TICK).collect()
+
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store, "_set_properties", stop)
+        store.replace_overview(TICK, store.overview(TICK).where("false").union(store.overview(TICK)).selectExpr("'S2' AS symbol", "exchange", "count", "start", "end"))
+    assert store.overview(TICK).collect() == before
+    for price in (2.0, 3.0, 4.0):
+        save(spark, store, TICK, [dict(symbol="S1", at=T2, price=price)])
+    assert [r["count"] for r in store.overview(TICK).collect()] == [2]
+    assert spark.sql(f"SHOW PARTITIONS {store.overview_table(TICK)}").count() == 2
+
+
+@pytest.mark.parametrize("stop_at", ["replace_overview", "_set_properties"])
+def test_stopped_move_to_another_zone_shifts_nothing_twice(spark, monkeypatch, stop_at):
+    store = MarketStore.scratch(spark)
+    save(spark, store, TICK, [dict(symbol="S1", at=T1, price=1.0)])
+    real = getattr(store, stop_at)
+
+    def stop(*args, **values):
+        if stop_at == "replace_overview" or (args[0] == store.table(TICK) and "db_tz" in values):
+            raise KeyboardInterrupt
+        real(*args, **values)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store, stop_at, stop)
+        store.move_zone("Asia/Shanghai")
+    again = MarketStore(spark, store.database, store.location)
+    again.move_zone("Asia/Shanghai")
+    save(spark, again, TICK, [dict(symbol="S1", at=T1, price=2.0)])
+    assert stored_prices(again, TICK) == [("S1", datetime(2024, 1, 2, 17, 30), 1.0)]
+    assert [(r.start, r.end) for r in again.overview(TICK).collect()] == [(datetime(2024, 1, 2, 17, 30),) * 2]
+
+
 def test_second_tick_stream_adds_to_the_first_one_s_bars(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(streaming.small_values, "__defaults__", (1,))  # the allow-list takes the path of long ones
     store = MarketStore.scratch(spark)
