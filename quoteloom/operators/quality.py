@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.functions.time import to_store_time
+from quoteloom.functions.time import to_store_time, wall_micros
 from quoteloom.schema import ASK_PRICES, BID_PRICES, Kind
 
 
@@ -161,6 +161,56 @@ def batch_report(checked: DataFrame, resolved: DataFrame, kind: Kind) -> DataFra
     )
 
 
+def series_health(kind: Kind, stored: DataFrame, drift: DataFrame, duplicates: DataFrame, gaps: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per series of any of the given reports or of ``stored``: its overview status and how many rows each report has.
+
+    Every source is reduced to counts per series before they meet in one
+    aggregate, where null keys of rejected rows are a value like any other.
+    """
+    reports = {"duplicate_keys": duplicates, "gaps": gaps, "quarantined_rows": rejected}
+    keys = [F.col(c) if c in kind.series else F.lit(None).cast("string").alias(c) for c in ("symbol", "exchange", "interval")]
+    status = F.lit(None).cast("string").alias("overview_drift")
+    none = [F.lit(0).cast("long").alias(c) for c in reports]
+    parts = [stored.select(*keys).distinct().select("*", status, *none), drift.select(*keys, F.col("status").alias("overview_drift"), *none)]
+    for name, report in reports.items():
+        counted = report.groupBy(*kind.series).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(counted.select(*keys, status, *[F.col("_n").alias(c) if c == name else F.lit(0).cast("long").alias(c) for c in reports]))
+    return reduce(DataFrame.unionByName, parts).groupBy(F.lit(kind.name).alias("kind"), "symbol", "exchange", "interval").agg(
+        F.max("overview_drift").alias("overview_drift"), *[F.sum(c).alias(c) for c in reports]
+    )
+
+
+def reconcile_minutes(bars: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Each one-minute bar with the priced ticks of its 60 seconds, and whether any lies outside its low and high.
+
+    Bars and ticks meet on (series, clock minute); a bar that does not start on
+    a full minute looks into both minutes that it covers.  Equal bars are
+    compared once and given back as often as they are stored.
+    """
+    minute = lambda c: F.floor(c / F.lit(60_000_000)).cast("long")
+    bar = ["symbol", "exchange", "datetime", "low_price", "high_price"]
+    start = wall_micros("datetime")
+    spans = (
+        bars.where("interval = '1m'").groupBy(*bar).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+        .select("*", start.alias("_from"), F.explode(F.sequence(minute(start), minute(start + 59_999_999))).alias("_minute"))
+    )
+    prices = ticks.where(_valid("last_price")).select(
+        "symbol", "exchange", "last_price", wall_micros("datetime").alias("_at"), minute(wall_micros("datetime")).alias("_minute")
+    )
+    t, b = prices.alias("t"), spans.alias("b")
+    same = [F.col(f"t.{c}") == F.col(f"b.{c}") for c in ("symbol", "exchange", "_minute")]
+    met = b.join(t, _all([*same, F.col("_at") >= F.col("_from"), F.col("_at") < F.col("_from") + 60_000_000]), "left")
+    beyond = (_valid("low_price") & (F.col("last_price") < F.col("low_price"))) | (_valid("high_price") & (F.col("last_price") > F.col("high_price")))
+    found = met.groupBy(*[F.col(f"b.{c}") for c in bar], "_copies").agg(
+        F.count("last_price").alias("ticks"), F.min("last_price").alias("tick_low"), F.max("last_price").alias("tick_high"),
+        F.count(F.when(beyond, 1)).alias("outside"),
+    )
+    verdict = F.when(F.col("ticks") == 0, "no_ticks").when(F.col("outside") > 0, "contradicted").otherwise("confirmed")
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(
+        *bar, "ticks", "tick_low", "tick_high", "outside", verdict.alias("verdict")
+    )
+
+
 def repeated_hour_collisions(feed: DataFrame, db_tz: str) -> DataFrame:
     """Store keys that two or more distinct instants map to in ``db_tz``.
 

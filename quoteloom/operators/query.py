@@ -79,6 +79,24 @@ def load_ranges(
     ).orderBy("request_id", "datetime")
 
 
+def replay_loads(stored: DataFrame, loads: DataFrame, deletes: DataFrame, kind: Kind, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
+    """What each load request returned when loads and whole-series deletes ran in time order.
+
+    Deleted series stay empty, so a load returns nothing if any delete of its
+    series was asked for earlier, and else what the store holds; at equal times
+    the load goes first.
+    """
+    series = list(kind.series)
+    gone = deletes.groupBy(*series).agg(F.min("requested_at").alias("_gone"))
+    asked = loads.join(gone, series, "left").withColumn("deleted", F.coalesce(F.col("_gone") < F.col("requested_at"), F.lit(False)))
+    found = load_ranges(stored, asked.where(~F.col("deleted")), kind, db_tz).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("datetime").alias("first_time"), F.max("datetime").alias("last_time")
+    )
+    return asked.join(found, "request_id", "left").select(
+        "request_id", "kind", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "first_time", "last_time", "deleted"
+    )
+
+
 def load_series(stored: DataFrame, kind: Kind, series: dict, start: str, end: str,
                 db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
     """One series over the closed range [start, end] (store-zone text), in time order.

@@ -9,7 +9,7 @@ from quoteloom.operators.bars import resample_bars as roll_up
 from quoteloom.operators.gaps import bar_gaps as find_bar_gaps
 from quoteloom.operators.gaps import tick_gaps as find_tick_gaps
 from quoteloom.operators.overview import audit_overview, count_priced, rebuild_overview
-from quoteloom.operators.quality import duplicate_keys
+from quoteloom.operators.quality import duplicate_keys, reconcile_minutes
 from quoteloom.operators.query import (
     checked_overview,
     daily_coverage,
@@ -284,3 +284,21 @@ def _lookup_sql(kind: Kind) -> str:
 REQUESTED_BAR_OVERVIEW_SQL = _lookup_sql(BAR)
 REQUESTED_TICK_OVERVIEW_SQL = _lookup_sql(TICK)
 
+
+def reconcile_bars_with_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every stored one-minute bar against the stored ticks of its minute."""
+    return reconcile_minutes(read_history(spark, data_dir, BAR), read_history(spark, data_dir, TICK))
+
+
+BARS_AGAINST_TICKS_SQL = (
+    "WITH b AS (SELECT row_number() OVER () AS id, * FROM bar_history WHERE \"interval\" = '1m'), "
+    f"t AS (SELECT * FROM tick_history WHERE {_ok('last_price')}), "
+    "m AS (SELECT b.id, count(t.last_price) AS ticks, min(t.last_price) AS tick_low, max(t.last_price) AS tick_high, "
+    f"count(*) FILTER (WHERE ({_ok('b.low_price')} AND t.last_price < b.low_price) "
+    f"OR ({_ok('b.high_price')} AND t.last_price > b.high_price)) AS outside "
+    "FROM b LEFT JOIN t ON t.symbol = b.symbol AND t.exchange = b.exchange AND t.datetime >= b.datetime "
+    "AND t.datetime < b.datetime + INTERVAL 60 SECOND GROUP BY b.id) "
+    "SELECT symbol, exchange, datetime, low_price, high_price, ticks, tick_low, tick_high, outside, "
+    "CASE WHEN ticks = 0 THEN 'no_ticks' WHEN outside > 0 THEN 'contradicted' ELSE 'confirmed' END AS verdict "
+    "FROM b JOIN m USING (id)"
+)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.time import DEFAULT_DB_TZ
 from quoteloom.operators.bars import bars_from_ticks as build_minute_bars
-from quoteloom.operators.ingest import check_batches
-from quoteloom.operators.query import load_ranges, load_series
+from quoteloom.operators.ingest import check_batches, quarantined
+from quoteloom.operators.quality import series_health
+from quoteloom.operators.query import load_ranges, load_series, replay_loads
 from quoteloom.operators.series import restrict_to_series
 from quoteloom.plans.feed_jobs import extended_overview_sql
+from quoteloom.plans import history_jobs
 from quoteloom.plans.history_jobs import bound_sql
 from quoteloom.plans.sql import accepted_cte, bad_row, cols, q, resolved_cte
 from quoteloom.schema import BAR, TICK, Kind
@@ -23,6 +25,7 @@ from quoteloom.sources.tables import (
     read_history,
     read_overview,
     read_requests,
+    read_table,
 )
 from quoteloom.store import MarketStore
 
@@ -356,3 +359,111 @@ def compacted(store: MarketStore, kind: Kind, rows_per_file: int = 2_000_000) ->
     store.compact(kind, rows_per_file)
     return store.data(kind)
 
+
+# -- the whole store -----------------------------------------------------------------
+
+def _save_feeds(spark, data_dir, store):
+    for kind in (BAR, TICK):
+        store.save_feed(kind, read_feed(spark, data_dir, kind), *_codes(spark, data_dir, kind))
+
+
+def replay_request_log(spark: SparkSession, data_dir: str, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
+    """Save both feeds, run all load and delete requests in time order, and report what each load returned."""
+    store = seeded_store(spark, data_dir, db_tz=db_tz)
+    _save_feeds(spark, data_dir, store)
+    asked = read_table(spark, data_dir, "load_requests")
+    nothing = F.lit(None).cast("timestamp_ntz")
+    report = asked.where("kind NOT IN ('bar', 'tick')").select(
+        "request_id", "kind", F.lit(0).cast("long").alias("rows"), nothing.alias("first_time"), nothing.alias("last_time"), F.lit(False).alias("deleted")
+    )
+    deletes = {kind: read_requests(spark, data_dir, "delete_requests", kind) for kind in (BAR, TICK)}
+    for kind, gone in deletes.items():
+        report = report.unionByName(replay_loads(store.data(kind), asked.where(F.col("kind") == kind.name), gone, kind, db_tz))
+    report = pin(report)
+    for kind, gone in deletes.items():
+        store.drop_series(kind, gone)
+    return report
+
+
+def _replayed_sql(kind: Kind) -> str:
+    of = lambda a: " AND ".join(f"{a}.{q(c)} = r.{q(c)}" for c in kind.series)
+    return (
+        f"SELECT r.request_id, r.kind, count(h.datetime) AS rows, min(h.datetime) AS first_time, max(h.datetime) AS last_time, r.deleted "
+        f"FROM (SELECT r.*, {bound_sql('start_text')} AS lo, {bound_sql('end_text')} AS hi, EXISTS (SELECT 1 FROM delete_requests d "
+        f"WHERE d.kind = r.kind AND {of('d')} AND d.requested_at < r.requested_at) AS deleted FROM load_requests r WHERE r.kind = '{kind.name}') r "
+        f"LEFT JOIN ({saved_rows_sql(kind)}) h ON {of('h')} AND h.datetime BETWEEN r.lo AND r.hi AND NOT r.deleted GROUP BY ALL"
+    )
+
+
+REPLAYED_REQUESTS_SQL = (
+    f"{_replayed_sql(BAR)} UNION ALL {_replayed_sql(TICK)} UNION ALL "
+    "SELECT request_id, kind, 0, NULL, NULL, false FROM load_requests WHERE kind NOT IN ('bar', 'tick')"
+)
+
+
+def migrate_store_zone(spark: SparkSession, data_dir: str, to_tz: str = "Asia/Shanghai") -> DataFrame:
+    """Move a whole UTC store to ``to_tz``, reopen it, save both feeds, and list every stored series."""
+    moved = seeded_store(spark, data_dir, db_tz="UTC")
+    moved.move_zone(to_tz)
+    store = MarketStore(spark, moved.database, moved.location)
+    _save_feeds(spark, data_dir, store)
+    return stored_series(store, BAR).unionByName(stored_series(store, TICK))
+
+
+def stored_series(store: MarketStore, kind: Kind) -> DataFrame:
+    """Rows and time span of every series that has rows, next to its overview row."""
+    series = list(kind.series)
+    held = store.data(kind).groupBy(*series).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("datetime").alias("first_time"), F.max("datetime").alias("last_time")
+    )
+    overview = store.overview(kind).select(*series, *[F.col(c).alias(f"overview_{c}") for c in ("count", "start", "end")])
+    interval = F.col("interval") if kind.has_interval else F.lit(None).cast("string")
+    return held.join(overview, series, "left").select(
+        F.lit(kind.name).alias("kind"), "symbol", "exchange", interval.alias("interval"), "rows", "first_time", "last_time",
+        "overview_count", "overview_start", "overview_end",
+    )
+
+
+def _moved_sql(kind: Kind, hours: int) -> str:
+    later = f"+ INTERVAL {hours} HOUR"
+    interval = 'h."interval"' if kind.has_interval else "NULL"
+    on = " AND ".join(f"o.{q(c)} = h.{q(c)}" for c in kind.series)
+    return (
+        f"SELECT '{kind.name}' AS kind, h.symbol, h.exchange, {interval} AS \"interval\", h.rows, h.lo {later} AS first_time, "
+        f"h.hi {later} AS last_time, o.count AS overview_count, o.start {later} AS overview_start, o.\"end\" {later} AS overview_end "
+        f"FROM (SELECT {cols(kind.series)}, count(*) AS rows, min(datetime) AS lo, max(datetime) AS hi FROM ({saved_rows_sql(kind)}) "
+        f"GROUP BY ALL) h LEFT JOIN ({_maintained_sql(kind)}) o ON {on}"
+    )
+
+
+#: Shanghai is always eight hours ahead of UTC.
+MOVED_STORE_SQL = f"{_moved_sql(BAR, 8)} UNION ALL {_moved_sql(TICK, 8)}"
+
+
+def store_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: overview drift, repeated keys, gaps and rows of rejected feed batches."""
+    reports = {
+        BAR: (history_jobs.audit_bar_overview, history_jobs.duplicate_bar_keys, history_jobs.bar_gaps),
+        TICK: (history_jobs.audit_tick_overview, history_jobs.duplicate_tick_keys, history_jobs.tick_gaps),
+    }
+    health = []
+    for kind, jobs in reports.items():
+        rejected = quarantined(check_batches(read_feed(spark, data_dir, kind), kind, *_codes(spark, data_dir, kind)), kind)
+        health.append(series_health(kind, read_history(spark, data_dir, kind), *(job(spark, data_dir) for job in jobs), rejected))
+    return health[0].unionByName(health[1])
+
+
+def _health_sql(kind: Kind, audit: str, duplicates: str, gaps: str, rejected: str) -> str:
+    key = "symbol, exchange, " + ('"interval"' if kind.has_interval else 'NULL AS "interval"')
+    return (
+        f"SELECT '{kind.name}' AS kind, symbol, exchange, \"interval\", max(status) AS overview_drift, sum(d) AS duplicate_keys, "
+        f"sum(g) AS gaps, sum(r) AS quarantined_rows FROM (SELECT {key}, NULL AS status, 0 AS d, 0 AS g, 0 AS r FROM {kind.name}_history "
+        f"UNION ALL SELECT {key}, status, 0, 0, 0 FROM ({audit}) UNION ALL SELECT {key}, NULL, 1, 0, 0 FROM ({duplicates}) "
+        f"UNION ALL SELECT {key}, NULL, 0, 1, 0 FROM ({gaps}) UNION ALL SELECT {key}, NULL, 0, 0, 1 FROM ({rejected})) GROUP BY ALL"
+    )
+
+
+SERIES_HEALTH_SQL = " UNION ALL ".join([
+    _health_sql(BAR, history_jobs.OVERVIEW_DISAGREEMENTS_BAR_SQL, history_jobs.REPEATED_BAR_KEYS_SQL, history_jobs.BAR_HOLES_SQL, QUARANTINED_BARS_SQL),
+    _health_sql(TICK, history_jobs.OVERVIEW_DISAGREEMENTS_TICK_SQL, history_jobs.REPEATED_TICK_KEYS_SQL, history_jobs.TICK_SILENCES_SQL, QUARANTINED_TICKS_SQL),
+])

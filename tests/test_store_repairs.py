@@ -95,7 +95,7 @@ def test_stopped_overview_write_leaves_the_old_version(spark, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(store, "_set_properties", stop)
-        store.replace_overview(TICK, store.overview(TICK).where("false").union(store.overview(TICK)).selectExpr("'S2' AS symbol", "exchange", "count", "start", "end"))
+        store.replace_overview(TICK, store.overview(TICK).where("false"))
     assert store.overview(TICK).collect() == before
     for price in (2.0, 3.0, 4.0):
         save(spark, store, TICK, [dict(symbol="S1", at=T2, price=price)])
