@@ -25,6 +25,7 @@ from quoteloom.functions.codes import flag_problems
 from quoteloom.functions.time import DEFAULT_DB_TZ, to_store_time
 from quoteloom.operators.series import localize, restrict_to_series
 from quoteloom.schema import Kind
+from quoteloom.session import is_member
 
 
 def check_batches(
@@ -66,6 +67,31 @@ def quarantined(checked: DataFrame, kind: Kind) -> DataFrame:
     return checked.where(~F.col("accepted")).select(*kind.feed_schema.fieldNames(), "bad")
 
 
+def repair_keys(rows: DataFrame, exchange_codes) -> DataFrame:
+    """Fill a lost symbol, and replace an unknown exchange, from ``vt_symbol`` split at its last dot.
+
+    A ``vt_symbol`` that is null or has no dot repairs nothing.
+    """
+    part = lambda n: F.regexp_extract("vt_symbol", r"(?s)^(.*)\.([^.]*)$", n)
+    told = F.coalesce(F.contains("vt_symbol", F.lit(".")), F.lit(False))
+    lost = F.coalesce(F.col("symbol") == "", F.lit(True))
+    return is_member(rows, "exchange", exchange_codes, "code", "_known").withColumns({
+        "symbol": F.when(told & lost, part(1)).otherwise(F.col("symbol")),
+        "exchange": F.when(told & ~F.col("_known"), part(2)).otherwise(F.col("exchange")),
+    }).drop("_known")
+
+
+def release_report(checked: DataFrame, resolved: DataFrame, kind: Kind) -> DataFrame:
+    """Per repaired batch: rows, how many the repair mended, and what the save did with them."""
+    batches = checked.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("was_bad") & ~F.col("bad")).alias("repaired_rows"), F.min("accepted").alias("released")
+    )
+    saved = resolved.groupBy("batch_id").agg(F.count_if("stored").alias("stored_rows"), F.count_if(~F.col("stored")).alias("skipped_rows"))
+    return batches.join(saved, "batch_id", "left").na.fill(0, ["stored_rows", "skipped_rows"]).select(
+        F.lit(kind.name).alias("kind"), "batch_id", "rows", "repaired_rows", "released", "stored_rows", "skipped_rows"
+    )
+
+
 def touched_ranges(rows: DataFrame, kind: Kind) -> DataFrame:
     """Per series in ``rows``: least (``lo``) and greatest (``hi``) store time."""
     return rows.groupBy(*kind.series).agg(

@@ -440,6 +440,36 @@ def _moved_sql(kind: Kind, hours: int) -> str:
 MOVED_STORE_SQL = f"{_moved_sql(BAR, 8)} UNION ALL {_moved_sql(TICK, 8)}"
 
 
+def release_quarantine(spark: SparkSession, data_dir: str, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
+    """Save both feeds, then repair and save rejected batches; one report row for each of them."""
+    store = seeded_store(spark, data_dir, db_tz=db_tz)
+    _save_feeds(spark, data_dir, store)
+    bars, ticks = (store.release_quarantine(kind, *_codes(spark, data_dir, kind)) for kind in (BAR, TICK))
+    return bars.unionByName(ticks)
+
+
+def _released_sql(kind: Kind) -> str:
+    part = lambda n: f"regexp_extract(vt_symbol, '(?s)^(.*)\\.([^.]*)$', {n})"
+    key = cols(kind.key)
+    return (
+        f"SELECT '{kind.name}' AS kind, * FROM (WITH fixed AS (SELECT * REPLACE (CASE WHEN coalesce(symbol, '') = '' AND contains(vt_symbol, '.') "
+        f"THEN {part(1)} ELSE symbol END AS symbol, CASE WHEN (exchange IS NULL OR exchange NOT IN (SELECT code FROM exchange_codes)) "
+        f"AND contains(vt_symbol, '.') THEN {part(2)} ELSE exchange END AS exchange, timezone('UTC', datetime) AS datetime) "
+        f"FROM ({_quarantine_sql(kind)})), checked AS (SELECT x.*, {bad_row(kind, 'x')} AS still FROM fixed x), "
+        "batches AS (SELECT batch_id, count(*) AS rows, count(*) FILTER (WHERE bad AND NOT still) AS repaired_rows, NOT bool_or(still) AS released "
+        "FROM checked GROUP BY batch_id), free AS (SELECT c.* FROM checked c JOIN batches b USING (batch_id) WHERE b.released), "
+        f"firsts AS (SELECT {key}, min(batch_id) AS first_batch FROM free GROUP BY {key}), "
+        f"held AS (SELECT DISTINCT {key}, true AS held FROM ({saved_rows_sql(kind)})), "
+        "saved AS (SELECT batch_id, count(*) FILTER (WHERE held IS NULL AND batch_id = first_batch) AS stored_rows, count(*) AS n "
+        f"FROM free JOIN firsts USING ({key}) LEFT JOIN held USING ({key}) GROUP BY batch_id) "
+        "SELECT batch_id, rows, repaired_rows, released, coalesce(stored_rows, 0) AS stored_rows, coalesce(n - stored_rows, 0) AS skipped_rows "
+        "FROM batches LEFT JOIN saved USING (batch_id))"
+    )
+
+
+RELEASED_BATCHES_SQL = f"{_released_sql(BAR)} UNION ALL {_released_sql(TICK)}"
+
+
 def store_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: overview drift, repeated keys, gaps and rows of rejected feed batches."""
     reports = {

@@ -10,8 +10,8 @@ Layout
 Every series is exactly one table partition, so loads, counts and deletes
 read or drop whole partitions.  Rows are time-sorted inside each file.  Saves
 only append; a delete drops partitions; compaction and re-zoning rewrite
-partitions from a checked staging copy, and the small overview is written as
-a new version, which readers see only once it is complete.
+partitions from a checked staging copy, and the overview and the quarantine are
+replaced by a new version, which readers see only once it is complete.
 
 There is no multi-statement transaction, so a save writes data first and the
 overview second, and the overview is always recomputed from the data of the
@@ -37,6 +37,8 @@ from quoteloom.operators.ingest import (
     check_batches,
     normalize,
     quarantined,
+    release_report,
+    repair_keys,
     resolve_first_writes,
     touched_ranges,
 )
@@ -126,12 +128,13 @@ class MarketStore:
             sql(
                 f"CREATE TABLE IF NOT EXISTS {self.overview_table(kind)} "
                 f"({_ddl_columns(kind.overview_schema.fields)}, `version` STRING) USING parquet "
-                f"PARTITIONED BY (`version`) TBLPROPERTIES ('db_tz' = {sql_text(self.db_tz)})"
+                f"PARTITIONED BY (`version`) TBLPROPERTIES ('version' = 'first', 'db_tz' = {sql_text(self.db_tz)})"
             )
             quarantine_fields = list(kind.feed_schema.fields)
             sql(
                 f"CREATE TABLE IF NOT EXISTS {self.quarantine_table(kind)} "
-                f"({_ddl_columns(quarantine_fields)}, `bad` BOOLEAN) USING parquet"
+                f"({_ddl_columns(quarantine_fields)}, `bad` BOOLEAN, `version` STRING) USING parquet "
+                "PARTITIONED BY (`version`) TBLPROPERTIES ('version' = 'first')"
             )
 
     def _properties(self, table: str) -> dict[str, str]:
@@ -158,14 +161,18 @@ class MarketStore:
         """Stored rows of ``kind``, columns in logical order."""
         return self.read(self.table(kind)).select(*kind.column_names)
 
+    def _version(self, table: str) -> str:
+        return self._properties(table)["version"]
+
+    def _current(self, table: str) -> DataFrame:
+        """The current version of a table that is replaced as a whole."""
+        return self.read(table).where(F.col("version") == self._version(table)).drop("version")
+
     def overview(self, kind: Kind) -> DataFrame:
-        """The current version of the overview."""
-        name = self.overview_table(kind)
-        version = self._properties(name).get("version", "")
-        return self.read(name).where(F.col("version") == version).select(*kind.overview_columns)
+        return self._current(self.overview_table(kind)).select(*kind.overview_columns)
 
     def quarantine(self, kind: Kind) -> DataFrame:
-        return self.read(self.quarantine_table(kind))
+        return self._current(self.quarantine_table(kind))
 
     # -- writes -----------------------------------------------------------
 
@@ -182,20 +189,22 @@ class MarketStore:
         """Append rows in store form, one partition per series, unchecked."""
         self._write_layout(rows, kind).select(*kind.table_columns).write.insertInto(self.table(kind))
 
-    def replace_overview(self, kind: Kind, overview: DataFrame, **properties: str) -> None:
-        """Write ``overview`` as a new version, then switch to it and set ``properties`` in one step.
+    def _replace(self, table: str, rows: DataFrame, **properties: str) -> None:
+        """Write ``rows`` as a new version, then switch to it and set ``properties`` in one step.
 
         A stop before the switch leaves the old version in force.  The version
         before the new one stays for reads under way; all others are dropped.
         """
-        name, new = self.overview_table(kind), uuid.uuid4().hex
-        old = self._properties(name).get("version")
-        overview.select(*kind.overview_columns, F.lit(new).alias("version")).write.insertInto(name)
-        self._set_properties(name, version=new, **properties)
-        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
+        old, new = self._version(table), uuid.uuid4().hex
+        rows.withColumn("version", F.lit(new)).write.insertInto(table)
+        self._set_properties(table, version=new, **properties)
+        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
             version = partition.removeprefix("version=")
             if version not in (old, new):
-                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`version` = {sql_text(version)})")
+                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`version` = {sql_text(version)})")
+
+    def replace_overview(self, kind: Kind, overview: DataFrame, **properties: str) -> None:
+        self._replace(self.overview_table(kind), overview.select(*kind.overview_columns), **properties)
 
     def put_quarantine(self, kind: Kind, checked: DataFrame) -> None:
         """Append the rows of rejected batches that the quarantine does not hold yet.
@@ -213,9 +222,26 @@ class MarketStore:
         (
             rows.select("*", row).withColumn("_nth", nth).join(known, ["batch_id", "_row"], "left")
             .where(F.col("_nth") > F.coalesce("_known", F.lit(0)))
-            .select(*kind.feed_schema.fieldNames(), "bad").write.insertInto(self.quarantine_table(kind))
+            .select(*kind.feed_schema.fieldNames(), "bad", F.lit(self._version(self.quarantine_table(kind))))
+            .write.insertInto(self.quarantine_table(kind))
         )
 
+    def release_quarantine(self, kind: Kind, exchange_codes, interval_codes=None) -> DataFrame:
+        """Repair the quarantined batches, save those that now pass, and report what became of each.
+
+        Released batches leave the quarantine after they are saved, so a rerun
+        after a stop finds them stored and only removes them.
+        """
+        columns = kind.feed_schema.fieldNames()
+        held = self.quarantine(kind)
+        repaired = repair_keys(held.withColumnRenamed("bad", "was_bad"), exchange_codes)
+        checked = pin(check_batches(repaired, kind, exchange_codes, interval_codes))
+        result = self.resolve_feed(kind, checked.where("accepted").select(*columns), exchange_codes, interval_codes)
+        report = pin(release_report(checked, result.rows, kind))
+        self.commit(kind, result)
+        self._replace(self.quarantine_table(kind), held.join(report.where("NOT released"), "batch_id", "left_semi").select(*columns, "bad"))
+        return report
+
     # -- saving -------------------------------------------------------------
 
     def save_rows(self, kind: Kind, rows: DataFrame) -> None:

@@ -85,6 +85,16 @@ def test_rezoning_ticks_leaves_bars_in_their_zone(spark):
     assert stored_prices(again, TICK) == [("S1", datetime(2024, 1, 2, 17, 30), 1.0)]
 
 
+def test_released_batches_leave_the_quarantine(spark):
+    store = MarketStore.scratch(spark)
+    mendable = dict(batch_id=1, symbol="", exchange="xa", vt_symbol="S.1.XA", at=T1, price=1.0)
+    save(spark, store, TICK, [mendable, dict(batch_id=2, symbol=None, vt_symbol="none", at=T1, price=1.0)])
+    report = store.release_quarantine(TICK, codes(spark)[0])
+    assert sorted(tuple(r)[1:] for r in report.collect()) == [(1, 1, 1, True, 1, 0), (2, 1, 0, False, 0, 0)]
+    assert [r.batch_id for r in store.quarantine(TICK).collect()] == [2]
+    assert [(r.symbol, r.exchange, r["count"]) for r in store.overview(TICK).collect()] == [("S.1", "XA", 1)]
+
+
 def test_stopped_overview_write_leaves_the_old_version(spark, monkeypatch):
     store = MarketStore.scratch(spark)
     save(spark, store, TICK, [dict(symbol="S1", at=T1, price=1.0)])
