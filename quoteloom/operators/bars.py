@@ -86,6 +86,18 @@ def bars_from_ticks(ticks: DataFrame) -> DataFrame:
     return finish_minute_bars(minute_bar_state(ticks))
 
 
+def complete_minutes(bars: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Every delivered one-minute bar, and for each minute without one the bar that its ticks give.
+
+    ``source`` tells which it is.  Both inputs are read as they are now, so a bar
+    or tick that arrives late counts from then on.
+    """
+    minute = ["symbol", "exchange", "datetime"]
+    delivered = bars.where(F.col("interval") == "1m")
+    built = bars_from_ticks(ticks).join(delivered.select(*minute), minute, "left_anti")
+    return delivered.withColumn("source", F.lit("bar")).unionByName(built.withColumn("source", F.lit("tick")))
+
+
 def _sum_usable(c: str) -> Column:
     return F.sum(F.when(_usable(c), F.col(c)))
 

@@ -37,16 +37,9 @@ def check_batches(
     """Feed rows plus ``problem``, ``bad`` (the row breaks a rule) and ``accepted`` (its batch passes)."""
     flagged = flag_problems(feed, kind, exchange_codes, interval_codes)
     flagged = flagged.withColumn("bad", F.col("problem").isNotNull())
-    # One row per rejected batch: a few percent of batches, so the join back
-    # is normally turned into a broadcast by adaptive execution at run time.
-    rejected = (
-        flagged.where(F.col("bad")).select("batch_id").distinct().withColumn("_rejected", F.lit(True))
-    )
-    return (
-        flagged.join(rejected, "batch_id", "left")
-        .withColumn("accepted", F.col("_rejected").isNull())
-        .drop("_rejected")
-    )
+    # Few batches are rejected, so their ids are a literal list and the wide rows are never shuffled by batch.
+    rejected = flagged.where("bad").select(F.col("batch_id").alias("_id"))
+    return is_member(flagged, "batch_id", rejected, "_id", "_rejected").withColumn("accepted", ~F.col("_rejected")).drop("_rejected")
 
 
 def normalize(checked: DataFrame, kind: Kind, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:

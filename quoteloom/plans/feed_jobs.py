@@ -31,6 +31,7 @@ from quoteloom.operators.series import restrict_to_series
 from quoteloom.operators.stats import feed_lag
 from quoteloom.plans.sql import accepted_cte, bad_row, cols, key_match, q, resolved_cte
 from quoteloom.schema import BAR, TICK, Kind
+from quoteloom.session import pin
 from quoteloom.sources.tables import read_codes, read_feed, read_history, read_overview
 
 
@@ -228,7 +229,7 @@ UPSERTED_TICK_OVERVIEW_SQL = _upsert_sql(TICK)
 def extended_overview(spark: SparkSession, data_dir: str, kind: Kind, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
     """New overview rows of the series the feed touches, as the save would leave them."""
     history = read_history(spark, data_dir, kind)
-    resolved = resolve_first_writes(normalized_feed(spark, data_dir, kind, db_tz), history, kind)
+    resolved = pin(resolved_feed(spark, data_dir, kind, db_tz).select(*kind.key, kind.priced, "stored"))
     ranges = touched_ranges(resolved, kind)
     after = restrict_to_series(history, ranges, list(kind.series)).select(*kind.series, kind.priced).unionByName(
         resolved.where("stored").select(*kind.series, kind.priced)
@@ -267,12 +268,12 @@ EXTENDED_TICK_OVERVIEW_SQL = f"WITH {extended_overview_sql(TICK)} SELECT * FROM
 
 def ignored_bar_corrections(spark: SparkSession, data_dir: str, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
     """Feed bars skipped by first-write-wins although their values differ from what is stored."""
-    return ignored_corrections(resolved_feed(spark, data_dir, BAR, db_tz), read_history(spark, data_dir, BAR), BAR)
+    return ignored_corrections(pin(resolved_feed(spark, data_dir, BAR, db_tz)), read_history(spark, data_dir, BAR), BAR)
 
 
 def ignored_tick_corrections(spark: SparkSession, data_dir: str, db_tz: str = DEFAULT_DB_TZ) -> DataFrame:
     """Feed ticks skipped by first-write-wins although their values differ from what is stored."""
-    return ignored_corrections(resolved_feed(spark, data_dir, TICK, db_tz), read_history(spark, data_dir, TICK), TICK)
+    return ignored_corrections(pin(resolved_feed(spark, data_dir, TICK, db_tz)), read_history(spark, data_dir, TICK), TICK)
 
 
 def _ignored_sql(kind: Kind) -> str:
@@ -297,7 +298,7 @@ def late_feed_rows(spark: SparkSession, data_dir: str, db_tz: str = DEFAULT_DB_T
     out = []
     for kind in (BAR, TICK):
         history = read_history(spark, data_dir, kind)
-        resolved = resolved_feed(spark, data_dir, kind, db_tz)
+        resolved = pin(resolved_feed(spark, data_dir, kind, db_tz).select("batch_id", *kind.key, "stored"))
         late = late_rows(resolved, history, kind)
         interval = F.col("interval") if kind.has_interval else F.lit(None).cast("string")
         out.append(late.select(

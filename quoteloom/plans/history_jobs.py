@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.functions.time import DEFAULT_DB_TZ, from_store_time
+from quoteloom.operators.backtest import TOLERANCE, WINDOW_PAIRS, crossover_grid
 from quoteloom.operators.bars import resample_bars as roll_up
 from quoteloom.operators.gaps import bar_gaps as find_bar_gaps
 from quoteloom.operators.gaps import tick_gaps as find_tick_gaps
@@ -302,3 +303,30 @@ BARS_AGAINST_TICKS_SQL = (
     "CASE WHEN ticks = 0 THEN 'no_ticks' WHEN outside > 0 THEN 'contradicted' ELSE 'confirmed' END AS verdict "
     "FROM b JOIN m USING (id)"
 )
+
+
+def backtest_crossover_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth and trades of a moving-average crossover on every stored bar series, per window pair."""
+    return crossover_grid(read_history(spark, data_dir, BAR))
+
+
+def _crossover_sql(fast: int, slow: int) -> str:
+    def mean(length):
+        return f"avg(close) OVER (s ROWS BETWEEN {length - 1} PRECEDING AND CURRENT ROW)"
+
+    s = cols(BAR.series)
+    return (
+        f"SELECT {s}, {fast} AS fast, {slow} AS slow, count(*) AS bars, count(*) FILTER (WHERE held) AS held_bars, "
+        "count(*) FILTER (WHERE held <> above) AS trades, coalesce(product(change) FILTER (WHERE held), 1) AS growth "
+        f"FROM (SELECT *, lag(above, 1, false) OVER s AS held, close / lag(close) OVER s AS change FROM (SELECT *, "
+        f"row_number() OVER s >= {slow} AND {mean(fast)} - {mean(slow)} > {TOLERANCE} * {mean(slow)} AS above "
+        f"FROM closes WINDOW s AS (PARTITION BY {s} ORDER BY datetime)) "
+        f"WINDOW s AS (PARTITION BY {s} ORDER BY datetime)) GROUP BY {s} HAVING count(*) > {slow}"
+    )
+
+
+CROSSOVER_RESULTS_SQL = (
+    f"WITH closes AS (SELECT {cols(BAR.series)}, datetime, max(close_price) AS close FROM bar_history "
+    f"WHERE close_price > 0 AND isfinite(close_price) GROUP BY ALL) "
+    + " UNION ALL ".join(_crossover_sql(*pair) for pair in WINDOW_PAIRS)
+)

@@ -1,12 +1,14 @@
 """Batches, ranges and zones that must not lose or mix up rows.  All values are made up for the tests."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from rows import BAR, TICK, codes, feed, stored_prices, utc
 from quoteloom.operators import series as series_module
-from quoteloom.operators.bars import bars_from_ticks, resample_bars
+from quoteloom.operators.backtest import crossover_grid
+from quoteloom.operators.bars import bars_from_ticks, complete_minutes, resample_bars
+from quoteloom.operators.quality import repeated_hour_collisions
 from quoteloom.operators.query import checked_overview, load_ranges
 from quoteloom.store import MarketStore
 from quoteloom.streaming import feed as streaming
@@ -143,3 +145,57 @@ def test_second_tick_stream_adds_to_the_first_one_s_bars(spark, tmp_path, monkey
         stream = streaming.read_feed_stream(spark, source, TICK)
         streaming.save_stream_with_minute_bars(store, stream, str(tmp_path / f"checkpoint{day}"), codes(spark)[0]).awaitTermination()
         assert streaming.streamed_minute_bars(store).count() == day + 1
+
+
+def test_merged_minute_state_gives_the_same_bars(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming, "MERGE_EVERY", 2)
+    store = MarketStore.scratch(spark)
+    source = str(tmp_path / "feed")
+    for second in range(5):
+        rows = [dict(batch_id=second, symbol="S1", at=T1.replace(second=second), price=1.0 + second, last_volume=1.0)]
+        feed(spark, TICK, rows).coalesce(1).write.mode("append").parquet(source)
+    stream = streaming.read_feed_stream(spark, source, TICK)
+    streaming.save_stream_with_minute_bars(store, stream, str(tmp_path / "checkpoint"), codes(spark)[0]).awaitTermination()
+    live, _ = streaming.minute_partials(store)
+    assert sorted((p.epoch, p.span) for p in live) == [(3, 4), (4, 1)]
+    streaming.merge_partials(store, live[0].stream, 3)  # a repeated merge changes nothing
+    assert streaming.streamed_minute_bars(store).collect() == bars_from_ticks(store.data(TICK)).collect()
+
+
+def test_minutes_without_a_bar_are_built_from_ticks(spark):
+    store = MarketStore.scratch(spark)
+    save(spark, store, BAR, [dict(symbol="S1", at=T1, price=9.0), dict(symbol="S1", interval="1h", at=T2, price=9.0)])
+    save(spark, store, TICK, [dict(symbol="S1", at=t, price=1.0) for t in (T1, T2)])
+    rows = complete_minutes(store.data(BAR), store.data(TICK)).orderBy("datetime").collect()
+    assert [(r.interval, r.close_price, r.source) for r in rows] == [("1m", 9.0, "bar"), ("1m", 1.0, "tick")]
+
+
+@pytest.mark.parametrize("zone,hour", [("America/New_York", utc(2024, 11, 3, 5, 30)), ("Europe/Berlin", utc(2024, 10, 27, 0, 30))])
+def test_instants_an_hour_apart_share_a_key_when_clocks_go_back(spark, zone, hour):
+    times = [hour, hour + timedelta(hours=1), hour + timedelta(hours=1), hour + timedelta(hours=2)]
+    ticks = feed(spark, TICK, [dict(symbol="S1", at=t) for t in times])
+    found = repeated_hour_collisions(ticks, zone).collect()
+    assert [(r.store_time.hour, r.instants, r.rows) for r in found] == [(1 if "York" in zone else 2, 2, 3)]
+
+
+def test_second_import_adds_only_new_keys(spark):
+    store = MarketStore.scratch(spark)
+    other = MarketStore.scratch(spark)
+    save(spark, other, TICK, [dict(symbol="S1", at=T1, price=1.0)] * 2)
+    store.import_rows(TICK, other.data(TICK))
+    save(spark, other, TICK, [dict(symbol="S1", at=T2, price=2.0)])
+    store.import_rows(TICK, other.data(TICK))
+    assert [p for *_, p in stored_prices(store, TICK)] == [1.0, 1.0, 2.0]
+    assert [r["count"] for r in store.overview(TICK).collect()] == [3]
+
+
+def test_backtest_does_not_depend_on_slices(spark):
+    """Made-up closes that swing, so that every window pair trades."""
+    bars = spark.range(400).selectExpr(
+        "'S1' AS symbol", "'XA' AS exchange", "'1m' AS interval", "timestamp_ntz'2024-01-01 20:00:00' + make_dt_interval(0, 0, id) AS datetime",
+        "100 + 10 * sin(id / 25) AS close_price",
+    )
+    whole, sliced = (crossover_grid(bars, slice_rows=n).orderBy("fast").collect() for n in (50_000, 25))
+    assert all(r.trades > 3 and r.growth > 1 for r in whole)
+    assert [r[:8] for r in sliced] == [r[:8] for r in whole]
+    assert [r.growth for r in sliced] == pytest.approx([r.growth for r in whole])
