@@ -107,6 +107,29 @@ def lines(page: str) -> list[tuple[str, str, bool]]:
     return out
 
 
+def _lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Length of the longest common subsequence of ``a`` with each beginning of ``b``."""
+    best = np.zeros(len(b) + 1, np.int32)
+    for item in a:
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + (b == item)))
+    return best
+
+
+def _align(a: np.ndarray, b: np.ndarray, on: np.ndarray) -> None:
+    """Mark in ``on`` the items of ``a`` on a longest common subsequence with ``b``.
+
+    Halving ``a`` and cutting ``b`` where both halves match best needs memory for
+    one line of lengths only, however long the pages are.
+    """
+    if len(a) <= 1 or not len(b):
+        on[:] = np.isin(a, b)
+        return
+    half = len(a) // 2
+    cut = int(np.argmax(_lengths(a[:half], b) + _lengths(a[half:][::-1], b[::-1])[::-1]))
+    _align(a[:half], b[:cut], on[:half])
+    _align(a[half:], b[cut:], on[half:])
+
+
 def common(a: list[int], b: list[int]) -> np.ndarray:
     """Which items of ``a`` lie on a longest common subsequence with ``b``."""
     start, end = 0, 0
@@ -114,24 +137,14 @@ def common(a: list[int], b: list[int]) -> np.ndarray:
         start += 1
     while end < min(len(a), len(b)) - start and a[-1 - end] == b[-1 - end]:
         end += 1
-    on = np.zeros(len(a), bool)
-    on[:start] = True
-    on[len(a) - end :] = True
-    both = set(a[start : len(a) - end]) & set(b[start : len(b) - end])  # others can't be on it
-    at = [i for i in range(start, len(a) - end) if a[i] in both]
-    right = np.array([x for x in b[start : len(b) - end] if x in both])
-    if not len(right):
-        return on
-    best = np.zeros((len(at) + 1, len(right) + 1), np.int32)
-    for i, k in enumerate(at):
-        best[i + 1, 1:] = np.maximum.accumulate(np.maximum(best[i, 1:], best[i, :-1] + (right == a[k])))
-    j = len(right)
-    for i in range(len(at), 0, -1):
-        while j and best[i, j] == best[i, j - 1]:
-            j -= 1
-        if best[i, j] > best[i - 1, j]:
-            on[at[i - 1]] = True
-            j -= 1
+    on = np.ones(len(a), bool)
+    middle = np.array(a[start : len(a) - end], np.int64)
+    other = np.array(b[start : len(b) - end], np.int64)
+    shared = np.isin(middle, other)  # others can't be on it
+    aligned = np.zeros(int(shared.sum()), bool)
+    _align(middle[shared], other[np.isin(other, middle)], aligned)
+    shared[shared] = aligned
+    on[start : len(a) - end] = shared
     return on
 
 
