@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quoteloom.functions.time import truncate_wall
 from quoteloom.session import SMALL_LIST_LIMIT
 
 
@@ -32,6 +33,23 @@ def restrict_to_series(df: DataFrame, series: DataFrame, cols: list[str], listed
     return df.where(target.isin([F.struct(*[F.lit(v).alias(c) for c, v in zip(cols, t)]) for t in values]))
 
 
+def time_slices(rows: DataFrame, plan: DataFrame, series: list[str]) -> DataFrame:
+    """Add ``_slot``: which of its series' ``_slots`` time slices (by ``plan``) a row belongs to.
+
+    Slices consist of whole hours and hold similar numbers of rows, however
+    rows cluster in time.  Only hourly counts pass through the window, and the
+    rows are joined by series and hour, so a busy series stays spread out.
+    """
+    rows = rows.withColumn("_hour", truncate_wall("datetime", "hour"))
+    whole = Window.partitionBy(*series)
+    earlier = whole.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy(*series, "_hour").agg(F.count(F.lit(1)).alias("_rows")).select(
+        *series, "_hour", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) / F.sum("_rows").over(whole)).alias("_before")
+    )
+    slots = hours.join(plan, series).select(*series, "_hour", F.floor(F.col("_before") * F.col("_slots")).cast("long").alias("_slot"))
+    return rows.join(slots, [*series, "_hour"]).drop("_hour")
+
+
 # Largest summary held as a literal local table.
 LOCAL_TABLE_LIMIT = 2_000
 

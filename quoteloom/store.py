@@ -32,7 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quoteloom.functions.time import DEFAULT_DB_TZ, rezone, wall_micros
+from quoteloom.functions.time import DEFAULT_DB_TZ, rezone
 from quoteloom.operators.ingest import (
     check_batches,
     normalize,
@@ -48,7 +48,7 @@ from quoteloom.operators.overview import (
     rebuild_overview,
     upsert_overview,
 )
-from quoteloom.operators.series import localize, restrict_to_series
+from quoteloom.operators.series import localize, restrict_to_series, time_slices
 from quoteloom.schema import BAR, TICK, Kind
 from quoteloom.session import new_path, pin
 
@@ -410,7 +410,8 @@ class MarketStore:
         A series with ``n > 1`` files is rewritten into ``min(n - 1,
         ceil(rows / rows_per_file))`` time slices (at least one), so every
         such series ends with fewer files and a busy series stays split over
-        several tasks and files.  Rows go to a staging table first; its row
+        several tasks and files.  Slices consist of whole hours and hold similar
+        numbers of rows, however rows cluster in time.  Rows go to a staging table first; its row
         count is checked before the store's partitions are replaced from it.
         Returns the file counts before compaction.
         """
@@ -423,17 +424,7 @@ class MarketStore:
                 F.least(F.col("files") - 1, F.ceil(F.col("rows") / F.lit(rows_per_file))),
             ).cast("long").alias("_slots"),
         )
-        rows = restrict_to_series(self.data(kind), plan, cols)
-        span = rows.groupBy(*cols).agg(
-            wall_micros(F.min("datetime")).alias("_lo"),
-            wall_micros(F.max("datetime")).alias("_hi"),
-        )
-        micros = wall_micros("datetime")
-        slot = F.least(
-            F.col("_slots") - 1,
-            F.floor((micros - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + 1) * F.col("_slots")),
-        ).cast("long")
-        sliced = rows.join(plan, cols).join(span, cols).withColumn("_slot", slot)
+        sliced = time_slices(restrict_to_series(self.data(kind), plan, cols), plan, cols)
         expected = plan.join(before, cols).agg(F.sum("rows")).first()[0] or 0
         if expected == 0:
             return before

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from rows import BAR, TICK, codes, feed, stored_prices, utc
 from quoteloom.operators import series as series_module
@@ -199,3 +200,13 @@ def test_backtest_does_not_depend_on_slices(spark):
     assert all(r.trades > 3 and r.growth > 1 for r in whole)
     assert [r[:8] for r in sliced] == [r[:8] for r in whole]
     assert [r.growth for r in sliced] == pytest.approx([r.growth for r in whole])
+
+
+def test_time_slices_balance_a_series_with_bursts(spark):
+    """Made-up ticks: one an hour for a hundred hours, then a hundred an hour."""
+    hours = spark.range(900).selectExpr("id", "CASE WHEN id < 100 THEN id ELSE 100 + (id - 100) DIV 100 END AS hour")
+    rows = hours.selectExpr("'S' AS symbol", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, hour, 0, id % 100 / 10) AS datetime")
+    plan = spark.createDataFrame([("S", 3)], "symbol string, _slots long")
+    slices = series_module.time_slices(rows, plan, ["symbol"]).groupBy("_slot").agg(F.count("*").alias("n"), F.min("datetime").alias("at")).orderBy("at").collect()
+    assert [s["_slot"] for s in slices] == [0, 1, 2]
+    assert sum(s["n"] for s in slices) == 900 and max(s["n"] for s in slices) <= 400
