@@ -5,7 +5,8 @@ page is cut into lines of text.  Those in elements that only ever hold page
 furniture (menus, footers, adverts ...) are known by their slot in the markup, as
 their words change from page to page; all others by their text.  The lines of a
 page and of its neighbour are aligned by their longest common subsequence, and
-what both have is deleted.  The lines of an article stay even if the neighbour
+what both have is deleted.  A copy of the page, whose lines say nothing about the
+template, is passed over for the nearest page that is none.  The lines of an article stay even if the neighbour
 has them, because articles quote and copy each other.  Furniture that no
 neighbour happens to share goes too.
 """
@@ -15,7 +16,8 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+OWN_SHARE = 0.05  # a page that lacks at most this share of another's text has nearly all of it
+AROUND = 3  # different pages kept to compare with: one may be a copy of the page, and two tell what the template is
 RESULT = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
 
 
@@ -157,14 +161,88 @@ def main_text(page: list[tuple[str, str, bool]], neighbour: list[tuple[str, str,
     return "\n\n".join(keep)
 
 
+class Page(NamedTuple):
+    """A page cut into ``lines``; ``texts`` has the length of each of its lines outside page furniture."""
+
+    page_id: int
+    url: str
+    lines: list[tuple[str, str, bool]]
+    texts: dict[str, int]
+
+
+def cut(page_id: int, url: str, page: str) -> Page:
+    found = lines(page)
+    return Page(page_id, url, found, {text: len(text) for text, slot, _ in found if not slot})
+
+
+def has_most(page: Page, of: Page) -> bool:
+    """Whether ``page`` has all but a small share of the text of another."""
+    return sum(size for text, size in of.texts.items() if text not in page.texts) <= OWN_SHARE * sum(of.texts.values())
+
+
+def unlike(a: Page, b: Page) -> bool:
+    return not has_most(a, b) and not has_most(b, a)
+
+
+def compare(page: Page, around: list[Page]) -> str | None:
+    """The main text of ``page`` by the pages ``around`` it, nearest first; None if these don't tell.
+
+    The first one that has text of its own and lacks text of the page decides.  If
+    one has all text of the other, the shorter may be a copy without additions or
+    hold nothing but the template.  Then what two unlike pages have is the template.
+    """
+    if not page.texts or any(inside for *_, inside in page.lines):
+        return main_text(page.lines, around[0].lines if around else [])
+    for other in around:
+        if unlike(page, other):
+            return main_text(page.lines, other.lines)
+    longer_or_shorter = [x for x in around if not (has_most(x, page) and has_most(page, x))]
+    for a, b in combinations(longer_or_shorter, 2):
+        if unlike(a, b):
+            return main_text(page.lines, [line for line in a.lines if line[1] or line[0] in b.texts])
+    return None
+
+
+class Host:
+    """Compares the pages of one host, which come in order of their URLs."""
+
+    def __init__(self) -> None:
+        self.around: list[Page] = []  # the last pages that are no copies of each other, latest first
+        self.waiting: list[Page] = []
+
+    def add(self, page: Page) -> Iterator[tuple[Page, str]]:
+        """The pages whose main text is known now that ``page`` has come."""
+        text = compare(page, self.around)
+        if text is not None:
+            yield page, text
+        if page.texts and not any(has_most(x, page) and has_most(page, x) for x in self.around):
+            self.around = [page, *self.around[: AROUND - 1]]
+            waiting, self.waiting = self.waiting, []
+            for x in waiting:
+                known = compare(x, self.around)
+                if known is None:
+                    self.waiting.append(x)
+                else:
+                    yield x, known
+        if text is None:
+            same = next((x for x in (*self.around, *self.waiting[-1:]) if x.lines == page.lines), page)  # repeated pages share memory
+            self.waiting.append(page._replace(lines=same.lines, texts=same.texts))
+
+    def end(self) -> Iterator[tuple[Page, str]]:
+        """The pages that no other one tells anything about, with all their text outside page furniture."""
+        for page in self.waiting:
+            yield page, main_text(page.lines, [])
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, main ``text`` and its length ``n_chars`` of every page.
 
     Pages are range-partitioned by host and URL path, so that a busy host spans
-    many tasks.  The neighbour of a page is the next one of its host in that order,
-    or the one before where its host or its task ends; a page alone there has none.
-    Null pages count as empty.  Repeated rows are neighbours of each other, and
-    their lines outside an article are then taken as shared.
+    many tasks.  The neighbour of a page is the last one of its host before it in that
+    order that is no copy of it, or the next such one where its host or its task
+    begins; a page without any there keeps all lines outside page furniture.
+    Null pages count as empty.  Copies are repeated rows and pages of which one has
+    nearly all text of the other, such as one page under several URLs.
     """
     url = F.coalesce("url", F.lit(""))
     host = F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)).alias("host")
@@ -174,18 +252,17 @@ def extract(pages: DataFrame) -> DataFrame:
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("host", "page_id", "url", "html")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, page = None, None
+        name, host = None, Host()
         for batch in chain(batches, [None]):
-            out: dict[str, list] = {"page_id": [], "url": [], "text": [], "n_chars": []}
-            rows = zip(*(c.to_pylist() for c in batch.columns), strict=True) if batch else [None]
-            for row in rows:
-                after = row and (row[0], row[1], row[2], lines(row[3]))
-                if page:
-                    near = next((x[3] for x in (after, before) if x and x[0] == page[0]), [])
-                    text = main_text(page[3], near)
-                    for name, value in zip(out, (page[1], page[2], text, len(text)), strict=True):
-                        out[name].append(value)
-                before, page = page, after
-            yield pa.RecordBatch.from_pydict(out, schema=RESULT)
+            found: list[tuple[Page, str]] = []
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True) if batch else ():
+                if row[0] != name:
+                    found += host.end()
+                    name, host = row[0], Host()
+                found += host.add(cut(*row[1:]))
+            if not batch:
+                found += host.end()
+            rows = [{"page_id": page.page_id, "url": page.url, "text": text, "n_chars": len(text)} for page, text in found]
+            yield pa.RecordBatch.from_pylist(rows, schema=RESULT)
 
     return ordered.mapInArrow(run, "page_id long, url string, text string, n_chars long")

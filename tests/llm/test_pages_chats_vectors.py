@@ -29,6 +29,17 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert got == {0: "tea is new", 1: "jam is new", 2: "rye is new"}
 
 
+def test_copies_of_a_page_keep_its_text(spark):
+    story = "".join(f"<p>The {x} harvest was better than the one before</p>" for x in ("tea", "rye", "oat", "hop", "fig", "nut"))
+    page = lambda own: PAGE.format("k", f"<div>Our shop since 1990</div>{own}<div>Call us</div>")
+    more = "".join(f"<p>Reader {i} asks how the weather was in that year</p>" for i in range(9))
+    pages = [("/a", story), ("/a", story), ("/a?ref=x", story + "<p>7 views</p>"), ("/a?show=all", story + more), ("/b", "<p>Jam is new</p>"), ("/c", ""), ("/d", "<p>Figs are sold out</p>")]
+    got = extract(spark, [(f"http://a.org{path}", page(own)) for path, own in pages] + [("http://b.org/1", page(story)), ("http://b.org/2", page(story))])
+    text = lambda own: "\n\n".join(own.replace("<p>", "").split("</p>")[:-1])
+    assert [got[i] for i in range(len(pages))] == [text(own) for _, own in pages]
+    assert got[7] == got[8] == f"Our shop since 1990\n\n{text(story)}\n\nCall us"
+
+
 def test_common_subsequence_is_longest():
     rng = np.random.default_rng(2)
     for _ in range(200):
