@@ -1,8 +1,9 @@
 """Quality classifier: similar labelled documents vote on each document.
 
-A text becomes a latent-semantic vector: counts of its character-shape
+A text becomes a latent-semantic vector: counts of its words, character-shape
 trigrams and repeated words, weighted by log frequency and rarity, projected on
-the leading singular vectors.  The labelled vectors are a bounded sample and
+the leading singular vectors.  Shapes tell junk from prose, words tell what the
+prose is about.  The labelled vectors are a bounded sample and
 are sent to every task, which takes exact cosine products with its documents
 block by block and lets the nearest labelled neighbours vote by similarity.
 """
@@ -17,16 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.llm.frames import map_batches, texts
+from quoteloom.llm.frames import map_batches, texts, word_hashes
 from quoteloom.llm.line_labels import KIND, SPACE
 
 SHAPES = SPACE + 1
 GAPS = 4  # a word equal to the one so many words before it
-TERMS = SHAPES**3 + GAPS
+LOOKS = SHAPES**3 + GAPS
+WORDS = 4096  # words are counted by their hash
+TERMS = LOOKS + WORDS
+#: Words are the same in upper and lower case (A-Z) and with or without ASCII punctuation.
+FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 
 def term_counts(text: str) -> np.ndarray:
-    """How often each character-shape trigram and each repeated-word distance occurs in the whole text."""
+    """How often each character-shape trigram, each repeated-word distance and each hashed word occurs in the whole text."""
     raw = text.encode()
     kinds = KIND[np.frombuffer(raw, np.uint8)]
     codes = (kinds[:-2] * SHAPES + kinds[1:-1]) * SHAPES + kinds[2:]
@@ -35,6 +40,8 @@ def term_counts(text: str) -> np.ndarray:
     hashes = np.fromiter(map(hash, words), np.int64, len(words))  # compared within this text only
     for gap in range(1, GAPS + 1):
         out[SHAPES**3 + gap - 1] = (hashes[gap:] == hashes[:-gap]).sum()
+    folded = word_hashes(raw.translate(FOLD).split()) % np.uint64(WORDS)
+    out[LOOKS:] = np.bincount(folded.astype(np.int64), minlength=WORDS)
     return out
 
 
@@ -42,6 +49,15 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def weigh(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Weighted terms; looks and words, each with the shares they have among their kind, weigh the same."""
+    kinds = []
+    for part in (slice(0, LOOKS), slice(LOOKS, TERMS)):
+        share = counts[:, part] / np.maximum(counts[:, part].sum(axis=1, keepdims=True), 1)
+        kinds.append(unit(np.log1p(1000 * share) * rarity[part]))
+    return np.concatenate(kinds, axis=1)
+
+
 @dataclass
 class Voters:
     """Term weights, the projection, and the labelled vectors with their labels."""
@@ -52,8 +68,7 @@ class Voters:
     labels: np.ndarray
 
     def embed(self, counts: np.ndarray) -> np.ndarray:
-        share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        return unit((np.log1p(1000 * share) * self.rarity) @ self.axes)
+        return unit(weigh(counts, self.rarity) @ self.axes)
 
     def score(self, counts: np.ndarray, neighbours: int, block: int = 1024) -> np.ndarray:
         """Similarity-weighted share of label 1 among the nearest labelled vectors."""
@@ -68,16 +83,25 @@ class Voters:
         return np.clip(out, 0, 1)
 
 
+def leading_axes(rows: np.ndarray, size: int, steps: int = 12) -> np.ndarray:
+    """The leading right singular vectors of ``rows``, by subspace iteration: no matrix of terms by terms is made."""
+    axes = np.random.default_rng(0).normal(size=(rows.shape[1], 2 * size)).astype(np.float32)
+    for _ in range(steps):
+        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+    _, _, turn = np.linalg.svd(rows @ axes, full_matrices=False)
+    return (axes @ turn.T)[:, :size]
+
+
 def fit_voters(counts: np.ndarray, labels: np.ndarray, size: int = 48) -> Voters:
     if not len(labels):
         return Voters(np.ones(TERMS), np.zeros((TERMS, 1)), np.zeros((0, 1)), labels)
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    voters = Voters(rarity, np.eye(TERMS), np.zeros((0, 0)), labels)
-    weighted = voters.embed(counts)
-    _, vectors = np.linalg.eigh(weighted.T @ weighted)
-    voters.axes = vectors[:, ::-1][:, :size]
-    voters.vectors = voters.embed(counts)
-    return voters
+    seen = np.count_nonzero(counts, axis=0)
+    rarity = (np.log((1 + len(counts)) / (1 + seen)) + 1).astype(np.float32)
+    weighted = np.empty(counts.shape, np.float32)
+    for at in range(0, len(counts), 256):  # in blocks, as the whole table takes much memory
+        weighted[at : at + 256] = weigh(counts[at : at + 256], rarity)
+    axes = leading_axes(weighted, size)
+    return Voters(rarity, axes, unit(weighted @ axes), labels)
 
 
 def train_voters(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> Voters:
@@ -85,12 +109,18 @@ def train_voters(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> Vote
     judged = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").cast("long"), F.col("quality").cast("int").alias("y"))
     chosen = judged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     picked = texts(docs).join(F.broadcast(chosen), "doc_id")
-    counted = map_batches(
-        picked, lambda ids, text, y: {"id": ids, "y": y, "terms": [term_counts(t).tobytes() for t in text.to_pylist()]}, "id long, y int, terms binary"
-    ).collect()
+
+    def count(ids: pa.Array, text: pa.Array, y: pa.Array) -> dict:
+        found = [term_counts(t) for t in text.to_pylist()]
+        there = [np.flatnonzero(f) for f in found]  # most terms are not in a text
+        return {"id": ids, "y": y, "terms": [t.astype(np.uint16).tobytes() for t in there], "counts": [f[t].tobytes() for f, t in zip(found, there, strict=True)]}
+
+    counted = map_batches(picked, count, "id long, y int, terms binary, counts binary").collect()
     counted.sort(key=lambda r: r.id)
-    terms = np.stack([np.frombuffer(r.terms, np.float32) for r in counted]) if counted else np.zeros((0, TERMS), np.float32)
-    return fit_voters(terms, np.array([r.y for r in counted], dtype=float))
+    table = np.zeros((len(counted), TERMS), np.float32)
+    for row, r in zip(table, counted, strict=True):
+        row[np.frombuffer(r.terms, np.uint16)] = np.frombuffer(r["counts"], np.float32)
+    return fit_voters(table, np.array([r.y for r in counted], dtype=float))
 
 
 def vote_judge(spark: SparkSession, voters: Voters, neighbours: int = 15, threshold: float = 0.7) -> Callable:

@@ -205,6 +205,15 @@ def test_neighbour_votes_on_held_out_documents(spark):
     assert {r.score for r in neighbour_votes.vote_quality(docs, none).collect()} == {0.5}
 
 
+def test_neighbour_votes_tell_texts_apart_that_differ_in_words_only(spark):
+    rng = random.Random(6)
+    words = VOCABULARY[:200], VOCABULARY[200:400]  # all of four small letters
+    docs = table(spark, [(i, " ".join(rng.choices(words[i % 2], k=80))) for i in range(200)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    got = neighbour_votes.vote_quality(docs, neighbour_votes.train_voters(docs, labels)).where("doc_id >= 100").collect()
+    assert np.mean([r.predicted == r.doc_id % 2 for r in got]) > 0.95
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     path = ranks_path("byte_bpe_50k")
