@@ -24,9 +24,18 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id <=> component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each near-duplicate group: that of the smallest id, and one without an id only if no other is there.
+
+    Rows are told apart by a key of their own, as ids can be missing or repeated.
+    It is written with them, so that it stays the same each time they are read.
+    """
+    path = new_path(spark, "near_dedup_rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
