@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.components import connected
-from quoteloom.llm.frames import map_batches, texts
+from quoteloom.llm.frames import map_batches
 from quoteloom.session import pin
 
 LEAF, FAN = 32, 16
@@ -46,9 +46,12 @@ def fingerprint(text: str, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and the ``fingerprint`` (long) of each document's whole text."""
+    """``doc_id`` (a number or text) and the ``fingerprint`` (long) of each document's whole text."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     return map_batches(
-        texts(docs), lambda ids, text: {"doc_id": ids, "fingerprint": [fingerprint(t, shingle) for t in text.to_pylist()]}, "doc_id long, fingerprint long"
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")),
+        lambda ids, text: {"doc_id": ids, "fingerprint": [fingerprint(t, shingle) for t in text.to_pylist()]},
+        f"doc_id {id_type}, fingerprint long",
     )
 
 

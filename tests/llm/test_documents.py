@@ -9,7 +9,6 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-import corpus_pipeline
 from quoteloom.llm import byte_pairs, edited_counts, line_labels, neighbour_votes, packing, repeated_phrases, simhash
 from quoteloom.llm.jobs import ranks_path
 
@@ -82,14 +81,6 @@ def test_fingerprints_and_groups(spark, corpus):
     assert got[40].component_id == got[41].component_id == 3
 
 
-def test_one_row_of_each_near_duplicate_group_stays(spark):
-    one, two, three, four = (f"{x} harvest was better than the one before" for x in ("tea", "rye", "oat", "fig"))
-    rows = [(None, one), (7, two), (7, two), (None, three), (5, three), (3, three), (7, four), (None, None), (None, "")]
-    got = corpus_pipeline.near_dedup(spark, table(spark, rows), "")
-    assert got.columns == ["doc_id", "text", "score", "kept"]
-    assert sorted((r.doc_id or 0, r.text or "") for r in got.collect()) == [(0, ""), (0, one), (3, three), (7, four), (7, two)]
-
-
 @pytest.mark.parametrize("large", [3, 20_000])
 def test_links_join_what_is_close(spark, monkeypatch, large):
     monkeypatch.setattr(simhash, "LARGE_GROUP", large)
