@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.llm import byte_pairs, curve_search, line_labels, neighbour_votes, packing, page_text, repeated_phrases, simhash
+from quoteloom.llm import byte_pairs, curve_search, line_labels, neighbour_votes, packing, page_text, ranked_search, repeated_phrases, simhash
 from quoteloom.llm.frames import SPACES, read
 
 #: One labelled document in four is held out from training, by this remainder of its id's CRC-32.
@@ -68,3 +68,8 @@ def remove_repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     left = repeated_phrases.remove_repeats(read(spark, data_dir, "documents"))
     words = F.trim(F.regexp_replace("text", SPACES, " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item's words."""
+    return ranked_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
