@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.llm import byte_pairs, curve_search, line_labels, neighbour_votes, packing, page_text, ranked_search, repeated_phrases, simhash
+from quoteloom.llm import byte_pairs, curve_search, line_labels, neighbour_votes, packing, page_text, ranked_search, repeated_phrases, simhash, toxic_passages
 from quoteloom.llm.frames import SPACES, read
 
-#: One labelled document in four is held out from training, by this remainder of its id's CRC-32.
-HELD_OUT = 2
+#: Labelled documents with this remainder of their id's CRC-32 are held out from training:
+#: one in four for quality, one in three for toxicity.
+HELD_OUT, HELD_OUT_TOXIC = 2, 1
 
 
 def ranks_path(name: str, folder: str | None = None) -> str:
@@ -19,8 +20,8 @@ def ranks_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.tiktoken")
 
 
-def held_out() -> F.Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == HELD_OUT
+def held_out(parts: int = 4, part: int = HELD_OUT) -> F.Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
 
 
 def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +74,10 @@ def remove_repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that best match each benchmark item's words."""
     return ranked_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels that are not held out."""
+    docs, held = read(spark, data_dir, "documents"), held_out(3, HELD_OUT_TOXIC)
+    lexicon = toxic_passages.train_lexicon(docs, read(spark, data_dir, "labels").where(~held))
+    return toxic_passages.score_toxicity(docs, lexicon).select("doc_id", held.alias("held_out"), "score", "predicted")
