@@ -49,6 +49,21 @@ def extend_overview(old: DataFrame, ranges: DataFrame, recount: DataFrame, kind:
     )
 
 
+def add_to_overview(old: DataFrame, ranges: DataFrame, added: DataFrame, recount: DataFrame, kind: Kind) -> DataFrame:
+    """New overview rows for the series in ``ranges`` after a save.
+
+    As :func:`extend_overview`, but a series whose ``old`` row is ``exact`` gets the
+    priced rows ``added`` by the save on top of its count; ``recount`` needs to cover
+    the others only.
+    """
+    series = list(kind.series)
+    exact = old.where("exact").select(*series, F.col("count").alias("_before"))
+    grown = exact.join(added.withColumnRenamed("count", "_added"), series, "left").select(
+        *series, (F.col("_before") + F.coalesce("_added", F.lit(0))).alias("count")
+    )
+    return extend_overview(old, ranges, grown.unionByName(recount.select(*series, "count")), kind)
+
+
 def upsert_overview(old: DataFrame, changed: DataFrame, kind: Kind) -> DataFrame:
     """Persisted rows of unchanged series, plus every changed row."""
     series = list(kind.series)

@@ -14,13 +14,15 @@ partitions from a checked staging copy, and the overview and the quarantine are
 replaced by a new version, which readers see only once it is complete.
 
 There is no multi-statement transaction, so a save writes data first and the
-overview second, and the overview is always recomputed from the data of the
-touched series: rerunning an interrupted save stores nothing twice and
-repairs the overview.  One writer per store at a time.
-
-The tables are managed by the session catalog.  With Spark's default
-in-memory catalog they live as long as the application; a lasting store needs
-a persistent metastore.
+overview second.  It adds what it stored to the counts, without reading what was
+there before.  A mark on the overview tells while data may be ahead of it: after a
+stopped save no count is trusted, and each series is counted from its data when
+it is touched next.  Rerunning an interrupted save stores nothing twice.  One
+writer per store at a time.
+
+The tables are managed by the session catalog.  A session that does not know
+them, for one with Spark's default in-memory catalog or over a copied folder,
+registers them from the store's folder (see :mod:`quoteloom.tables`).
 """
 
 from __future__ import annotations
@@ -42,23 +44,16 @@ from quoteloom.operators.ingest import (
     resolve_first_writes,
     touched_ranges,
 )
-from quoteloom.operators.overview import (
-    count_priced,
-    extend_overview,
-    rebuild_overview,
-    upsert_overview,
-)
+from quoteloom.operators.overview import add_to_overview, count_priced, rebuild_overview
 from quoteloom.operators.series import localize, restrict_to_series, time_slices
 from quoteloom.schema import BAR, TICK, Kind
 from quoteloom.session import new_path, pin
+from quoteloom.tables import StoreTables, sql_text
 
 # Partition specs per ALTER TABLE ... DROP PARTITION statement.
 _DROP_CHUNK = 200
-
-
-def sql_text(value: str) -> str:
-    """A Spark SQL string literal holding ``value`` verbatim."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+# Changes of an overview that are kept as such before they are folded into a new version.
+FOLD_EVERY = 32
 
 
 def _ddl_columns(fields) -> str:
@@ -94,6 +89,7 @@ class MarketStore:
         self.database = database
         self.location = location.rstrip("/")
         self.db_tz = db_tz
+        self.tables = StoreTables(spark, database, location)
         self.create_tables()
 
     @classmethod
@@ -114,35 +110,35 @@ class MarketStore:
         return f"`{self.database}`.`{kind.name}_quarantine`"
 
     def create_tables(self) -> None:
-        """Create the database and its six tables when missing."""
-        sql = self.spark.sql
-        sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_text(self.location)}")
+        """Create the six tables when missing."""
+        tables = {}
         for kind in (BAR, TICK):
             parts = ", ".join(f"`{c}`" for c in kind.partition_cols)
-            sql(
-                f"CREATE TABLE IF NOT EXISTS {self.table(kind)} ({_ddl_columns(kind.schema.fields)}) "
-                f"USING parquet PARTITIONED BY ({parts}) "
-                "OPTIONS ('partitionOverwriteMode' = 'dynamic') "
-                f"TBLPROPERTIES ('db_tz' = {sql_text(self.db_tz)})"
+            tables[f"{kind.name}s"] = (
+                f"({_ddl_columns(kind.schema.fields)}) USING parquet PARTITIONED BY ({parts}) "
+                "OPTIONS ('partitionOverwriteMode' = 'dynamic')",
+                {"db_tz": self.db_tz},
             )
-            sql(
-                f"CREATE TABLE IF NOT EXISTS {self.overview_table(kind)} "
-                f"({_ddl_columns(kind.overview_schema.fields)}, `version` STRING) USING parquet "
-                f"PARTITIONED BY (`version`) TBLPROPERTIES ('version' = 'first', 'db_tz' = {sql_text(self.db_tz)})"
+            tables[f"{kind.name}_overview"] = (
+                f"({_ddl_columns(kind.overview_schema.fields)}, `exact` BOOLEAN, `version` STRING, `change` INT) "
+                "USING parquet PARTITIONED BY (`version`, `change`) OPTIONS ('partitionOverwriteMode' = 'dynamic')",
+                {"version": "first", "db_tz": self.db_tz},
             )
-            quarantine_fields = list(kind.feed_schema.fields)
-            sql(
-                f"CREATE TABLE IF NOT EXISTS {self.quarantine_table(kind)} "
-                f"({_ddl_columns(quarantine_fields)}, `bad` BOOLEAN, `version` STRING) USING parquet "
-                "PARTITIONED BY (`version`) TBLPROPERTIES ('version' = 'first')"
+            tables[f"{kind.name}_quarantine"] = (
+                f"({_ddl_columns(kind.feed_schema.fields)}, `bad` BOOLEAN, `version` STRING) "
+                "USING parquet PARTITIONED BY (`version`)",
+                {"version": "first"},
             )
+        self.tables.create(tables)
+        if self.tables.reopened:  # a save may have been stopped, which only the catalog knew
+            for kind in (BAR, TICK):
+                self._mark(kind, "yes")
 
     def _properties(self, table: str) -> dict[str, str]:
-        return dict(map(tuple, self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()))
+        return self.tables.properties(table.split(".")[-1].strip("`"))
 
     def _set_properties(self, table: str, **values: str) -> None:
-        listed = ", ".join(f"'{name}' = {sql_text(value)}" for name, value in values.items())
-        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({listed})")
+        self.tables.set_properties(table.split(".")[-1].strip("`"), **values)
 
     def zone(self, kind: Kind) -> str:
         """The zone whose wall-clock time the stored rows of ``kind`` show."""
@@ -169,7 +165,12 @@ class MarketStore:
         return self.read(table).where(F.col("version") == self._version(table)).drop("version")
 
     def overview(self, kind: Kind) -> DataFrame:
-        return self._current(self.overview_table(kind)).select(*kind.overview_columns)
+        return self._counted(kind).select(*kind.overview_columns)
+
+    def _counted(self, kind: Kind) -> DataFrame:
+        """The overview, with ``exact``: whether a count is known to match the stored rows."""
+        latest = F.max_by(F.struct("count", "start", "end", "exact"), "change").alias("_row")
+        return self._current(self.overview_table(kind)).groupBy(*kind.series).agg(latest).select(*kind.series, "_row.*")
 
     def quarantine(self, kind: Kind) -> DataFrame:
         return self._current(self.quarantine_table(kind))
@@ -186,9 +187,23 @@ class MarketStore:
         return rows.repartitionByRange(*parts, "datetime").sortWithinPartitions(*parts, "datetime")
 
     def append(self, kind: Kind, rows: DataFrame) -> None:
-        """Append rows in store form, one partition per series, unchecked."""
+        """Append rows in store form, one partition per series, unchecked; the overview stays as it is."""
+        self._mark(kind, "yes")
         self._write_layout(rows, kind).select(*kind.table_columns).write.insertInto(self.table(kind))
 
+    def _mark(self, kind: Kind, ahead: str) -> None:
+        """Note whether stored rows may be ahead of the overview's counts."""
+        self.tables.set_properties(f"{kind.name}_overview", lasting=False, data_ahead=ahead)
+
+    def _distrust(self, kind: Kind) -> None:
+        """After a stopped save, or rows that were appended unchecked, no count is exact."""
+        if self._properties(self.overview_table(kind)).get("data_ahead"):
+            self.replace_overview(kind, self.overview(kind))
+
+    def _partitions(self, table: str) -> list[dict[str, str]]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
+        return [dict(part.split("=", 1) for part in row[0].split("/")) for row in listed]
+
     def _replace(self, table: str, rows: DataFrame, **properties: str) -> None:
         """Write ``rows`` as a new version, then switch to it and set ``properties`` in one step.
 
@@ -196,15 +211,32 @@ class MarketStore:
         before the new one stays for reads under way; all others are dropped.
         """
         old, new = self._version(table), uuid.uuid4().hex
-        rows.withColumn("version", F.lit(new)).write.insertInto(table)
+        columns = [F.lit(new).alias(c) if c == "version" else F.col(c) for c in self.spark.table(table).columns]
+        rows.select(*columns).write.insertInto(table)
         self._set_properties(table, version=new, **properties)
-        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
-            version = partition.removeprefix("version=")
-            if version not in (old, new):
-                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`version` = {sql_text(version)})")
+        for part in self._partitions(table):
+            if part["version"] not in (old, new):
+                spec = ", ".join(f"`{c}` = {sql_text(v)}" for c, v in part.items())
+                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
 
     def replace_overview(self, kind: Kind, overview: DataFrame, **properties: str) -> None:
-        self._replace(self.overview_table(kind), overview.select(*kind.overview_columns), **properties)
+        """Replace the whole overview; counts are taken as exact only where a column ``exact`` says so."""
+        exact = F.col("exact") if "exact" in overview.columns else F.lit(False)
+        rows = overview.select(*kind.overview_columns, exact.alias("exact"), F.lit(0).alias("change"))
+        self._replace(self.overview_table(kind), rows, **properties)
+
+    def _change_overview(self, kind: Kind, changed: DataFrame) -> None:
+        """Put ``changed`` rows in place of their series' rows; only they are written.
+
+        Now and then all changes are folded into a new version.
+        """
+        table = self.overview_table(kind)
+        version = self._version(table)
+        number = 1 + max((int(p["change"]) for p in self._partitions(table) if p["version"] == version), default=0)
+        added = [F.lit(True).alias("exact"), F.lit(version).alias("version"), F.lit(number).alias("change")]
+        changed.select(*kind.overview_columns, *added).coalesce(1).write.insertInto(table, overwrite=True)
+        if number >= FOLD_EVERY:
+            self.replace_overview(kind, self._counted(kind))
 
     def put_quarantine(self, kind: Kind, checked: DataFrame) -> None:
         """Append the rows of rejected batches that the quarantine does not hold yet.
@@ -274,13 +306,21 @@ class MarketStore:
         return SaveResult(rows=rows, accepted=accepted, checked=checked)
 
     def commit(self, kind: Kind, result: SaveResult) -> None:
-        """Append the rows ``result`` marks as stored, then refresh the overview.
+        """Append the rows ``result`` marks as stored, then add them to the overview.
 
-        The decision is evaluated inside the append job itself, whose input
-        file listing is fixed before any file is written.
+        The stored rows are fixed before any file is written, as the decision
+        reads the store.  Only series without an exact count are counted from
+        their data.
         """
-        self.append(kind, result.rows.where("stored").select(*kind.column_names))
-        self.refresh_overview(kind, touched_ranges(result.accepted, kind))
+        self._distrust(kind)
+        new = pin(result.rows.where("stored").select(*kind.column_names))
+        self.append(kind, new)
+        ranges, _ = localize(touched_ranges(result.accepted, kind))
+        series, old = list(kind.series), self._counted(kind)
+        unsure, listed = localize(ranges.select(*series).join(old.where("exact"), series, "left_anti"))
+        recount = count_priced(restrict_to_series(self.data(kind), unsure, series, listed), kind)
+        self._change_overview(kind, add_to_overview(old, ranges, count_priced(new, kind), recount, kind))
+        self._mark(kind, "")
         result.checked.unpersist()
 
     def save_feed(
@@ -293,50 +333,33 @@ class MarketStore:
         """Check, quarantine, normalize and save raw feed batches in ascending ``batch_id``."""
         self.commit(kind, self.resolve_feed(kind, feed, exchange_codes, interval_codes))
 
-    def refresh_overview(self, kind: Kind, ranges: DataFrame) -> None:
-        """Recount and widen the overview rows of the series in ``ranges``.
-
-        The count is taken from the stored data of those series, so it is
-        right even after a save that stopped between its two writes.
-        """
-        ranges, listed = localize(ranges)
-        recount = count_priced(restrict_to_series(self.data(kind), ranges, list(kind.series), listed), kind)
-        old = self.overview(kind)
-        changed = extend_overview(old, ranges, recount, kind)
-        self.replace_overview(kind, upsert_overview(old, changed, kind))
-
     def seed(self, kind: Kind, rows: DataFrame, overview: DataFrame | None = None) -> None:
         """Load an existing store's state as it is: rows appended unchecked,
         the overview persisted unchanged (stale or orphan rows included)."""
         self.append(kind, rows)
         if overview is not None:
             self.replace_overview(kind, overview)
+            self._mark(kind, "")
 
     def rebuild_overview(self, kind: Kind) -> None:
         """Replace the overview with one computed from the stored rows."""
-        self.replace_overview(kind, rebuild_overview(self.data(kind), kind))
+        self.replace_overview(kind, rebuild_overview(self.data(kind), kind).withColumn("exact", F.lit(True)))
+        self._mark(kind, "")
 
     def correct_series(self, kind: Kind, series: DataFrame, feed: DataFrame,
                        exchange_codes, interval_codes=None) -> None:
-        """Drop the given series, save the feed, and rebuild those series' overview rows.
-
-        With the old rows gone, the feed's values for those series now win.
-        """
-        cols = list(kind.series)
-        series = series.select(*cols).distinct()
+        """Drop the given series, then save the feed, so that its values for those series now win."""
         self.drop_series(kind, series)
         self.save_feed(kind, feed, exchange_codes, interval_codes)
-        truth = rebuild_overview(restrict_to_series(self.data(kind), series, cols), kind)
-        kept = self.overview(kind).join(series, cols, "left_anti")
-        self.replace_overview(kind, upsert_overview(kept, truth, kind))
 
     def import_rows(self, kind: Kind, rows: DataFrame) -> None:
-        """Bulk-load rows already in store form and rebuild their series' overview.
+        """Bulk-load rows already in store form and compute their series' overview rows.
 
         Rows are saved as one batch, so same-key rows are all kept; a second
         import of the same rows adds nothing.  Into an empty table every row
         is new, so the key check (two shuffles of the rows) is skipped.
         """
+        self._distrust(kind)
         if self.data(kind).isEmpty():
             new_rows = rows.select(*kind.column_names)
         else:
@@ -347,15 +370,16 @@ class MarketStore:
             )
         self.append(kind, new_rows)
         series = rows.select(*kind.series).distinct()
-        truth = rebuild_overview(restrict_to_series(self.data(kind), series, list(kind.series)), kind)
-        self.replace_overview(kind, upsert_overview(self.overview(kind), truth, kind))
+        self._change_overview(kind, rebuild_overview(restrict_to_series(self.data(kind), series, list(kind.series)), kind))
+        self._mark(kind, "")
 
     # -- deleting ---------------------------------------------------------------
 
     def drop_series(self, kind: Kind, series: DataFrame) -> None:
-        """Drop the partitions of the given series and their overview rows."""
+        """Drop the overview rows of the given series, then their partitions."""
         cols = list(kind.series)
         wanted = series.select(*cols).distinct()
+        self.replace_overview(kind, self._counted(kind).join(wanted, cols, "left_anti"))
         specs = []
         for row in wanted.toLocalIterator():
             if any(row[c] is None or row[c] == "" for c in cols):
@@ -368,7 +392,6 @@ class MarketStore:
                 specs = []
         if specs:
             self._drop(kind, specs)
-        self.replace_overview(kind, self.overview(kind).join(wanted, cols, "left_anti"))
 
     def _drop(self, kind: Kind, specs: list[str]) -> None:
         self.spark.sql(f"ALTER TABLE {self.table(kind)} DROP IF EXISTS {', '.join(specs)}")
@@ -429,8 +452,8 @@ class MarketStore:
         if expected == 0:
             return before
         staging = self._stage(kind, self._sliced_layout(sliced, kind), expected, ["_slot"])
-        self._overwrite(kind, self._sliced_layout(self.read(staging), kind))
-        self.spark.sql(f"DROP TABLE {staging}")
+        self._overwrite(kind, self._sliced_layout(self.read(self.tables.full_name(staging)), kind))
+        self.tables.drop(staging)
         return before
 
     def _stage(self, kind: Kind, rows: DataFrame, expected: int, extra: list[str]) -> str:
@@ -440,19 +463,17 @@ class MarketStore:
         row count is as ``expected``, so no job reads and writes the store at
         once and a failed check leaves it untouched.
         """
-        staging = f"`{self.database}`.`{kind.name}_staging_{uuid.uuid4().hex[:8]}`"
+        name = f"{kind.name}_staging_{uuid.uuid4().hex[:8]}"
         parts = ", ".join(f"`{c}`" for c in kind.partition_cols)
         extra_ddl = "".join(f", `{c}` BIGINT" for c in extra)
-        self.spark.sql(
-            f"CREATE TABLE {staging} ({_ddl_columns(kind.schema.fields)}{extra_ddl}) "
-            f"USING parquet PARTITIONED BY ({parts})"
-        )
+        self.tables.create({name: (f"({_ddl_columns(kind.schema.fields)}{extra_ddl}) USING parquet PARTITIONED BY ({parts})", {})})
+        staging = self.tables.full_name(name)
         rows.select(*kind.data_columns, *extra, *kind.partition_cols).write.insertInto(staging)
         written = self.read(staging).count()
         if written != expected:
-            self.spark.sql(f"DROP TABLE {staging}")
+            self.tables.drop(name)
             raise RuntimeError(f"staging holds {written} rows, expected {expected}; store left as is")
-        return staging
+        return name
 
     def _overwrite(self, kind: Kind, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` cover."""
@@ -491,10 +512,10 @@ class MarketStore:
         staging, to_tz = noted.get("moved_copy"), noted.get("moving_to")
         if not staging:
             return
-        self._overwrite(kind, self._write_layout(self.read(staging), kind))
+        self._overwrite(kind, self._write_layout(self.read(self.tables.full_name(staging)), kind))
         from_tz = self._properties(self.overview_table(kind)).get("db_tz", noted["db_tz"])
         if from_tz != to_tz:
             bounds = [rezone(c, from_tz, to_tz).alias(c) for c in ("start", "end")]
-            self.replace_overview(kind, self.overview(kind).select(*kind.series, "count", *bounds), db_tz=to_tz)
+            self.replace_overview(kind, self._counted(kind).select(*kind.series, "count", *bounds, "exact"), db_tz=to_tz)
         self._set_properties(self.table(kind), db_tz=to_tz, moved_copy="")
-        self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        self.tables.drop(staging)

@@ -11,6 +11,7 @@ from quoteloom.operators.backtest import crossover_grid
 from quoteloom.operators.bars import bars_from_ticks, complete_minutes, resample_bars
 from quoteloom.operators.quality import repeated_hour_collisions
 from quoteloom.operators.query import checked_overview, load_ranges
+from quoteloom import store as store_module
 from quoteloom.store import MarketStore
 from quoteloom.streaming import feed as streaming
 
@@ -99,6 +100,7 @@ def test_released_batches_leave_the_quarantine(spark):
 
 
 def test_stopped_overview_write_leaves_the_old_version(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLD_EVERY", 2)
     store = MarketStore.scratch(spark)
     save(spark, store, TICK, [dict(symbol="S1", at=T1, price=1.0)])
     before = store.overview(TICK).collect()
@@ -113,7 +115,8 @@ def test_stopped_overview_write_leaves_the_old_version(spark, monkeypatch):
     for price in (2.0, 3.0, 4.0):
         save(spark, store, TICK, [dict(symbol="S1", at=T2, price=price)])
     assert [r["count"] for r in store.overview(TICK).collect()] == [2]
-    assert spark.sql(f"SHOW PARTITIONS {store.overview_table(TICK)}").count() == 2
+    versions = {r.partition.split("/")[0] for r in spark.sql(f"SHOW PARTITIONS {store.overview_table(TICK)}").collect()}
+    assert len(versions) == 2
 
 
 @pytest.mark.parametrize("stop_at", ["replace_overview", "_set_properties"])
