@@ -33,21 +33,20 @@ def restrict_to_series(df: DataFrame, series: DataFrame, cols: list[str], listed
     return df.where(target.isin([F.struct(*[F.lit(v).alias(c) for c, v in zip(cols, t)]) for t in values]))
 
 
-def time_slices(rows: DataFrame, plan: DataFrame, series: list[str]) -> DataFrame:
-    """Add ``_slot``: which of its series' ``_slots`` time slices (by ``plan``) a row belongs to.
+def time_ranks(rows: DataFrame, series: list[str]) -> DataFrame:
+    """Add ``_rank``: a row's place (from 0) in its series by time.
 
-    Slices consist of whole hours and hold similar numbers of rows, however
-    rows cluster in time.  Only hourly counts pass through the window, and the
-    rows are joined by series and hour, so a busy series stays spread out.
+    Only counts per minute pass through a window over the whole series.  The rows
+    are ranked within their minute, so a busy series stays spread over many tasks.
     """
-    rows = rows.withColumn("_hour", truncate_wall("datetime", "hour"))
-    whole = Window.partitionBy(*series)
-    earlier = whole.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = rows.groupBy(*series, "_hour").agg(F.count(F.lit(1)).alias("_rows")).select(
-        *series, "_hour", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) / F.sum("_rows").over(whole)).alias("_before")
+    rows = rows.withColumn("_minute", truncate_wall("datetime", "minute"))
+    earlier = Window.partitionBy(*series).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = rows.groupBy(*series, "_minute").agg(F.count(F.lit(1)).alias("_rows")).select(
+        *series, "_minute", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
     )
-    slots = hours.join(plan, series).select(*series, "_hour", F.floor(F.col("_before") * F.col("_slots")).cast("long").alias("_slot"))
-    return rows.join(slots, [*series, "_hour"]).drop("_hour")
+    within = F.row_number().over(Window.partitionBy(*series, "_minute").orderBy("datetime")) - 1
+    ranked = rows.withColumn("_within", within).join(minutes, [*series, "_minute"])
+    return ranked.withColumn("_rank", F.col("_before") + F.col("_within")).drop("_minute", "_within", "_before")
 
 
 # Largest summary held as a literal local table.

@@ -90,8 +90,8 @@ class Kind:
 
     @property
     def table_columns(self) -> list[str]:
-        """Physical column order of the partitioned table: partitions last."""
-        return self.data_columns + list(self.partition_cols)
+        """Physical column order of the partitioned table: partitions last, with the ``part`` of a series."""
+        return [*self.data_columns, *self.partition_cols, "part"]
 
     @property
     def schema(self) -> T.StructType:

@@ -1,16 +1,17 @@
 """The market store: partitioned Parquet tables in a Spark catalog database.
 
 Layout
-    ``bars``            partitioned by ``interval, exchange, symbol``
-    ``ticks``           partitioned by ``exchange, symbol``
+    ``bars``            partitioned by ``interval, exchange, symbol, part``
+    ``ticks``           partitioned by ``exchange, symbol, part``
     ``bar_overview``    one row per bar series: priced count, first and last time
     ``tick_overview``   the same per tick series
     ``bar_quarantine``, ``tick_quarantine``  rows of rejected feed batches
 
-Every series is exactly one table partition, so loads, counts and deletes
-read or drop whole partitions.  Rows are time-sorted inside each file.  Saves
-only append; a delete drops partitions; compaction and re-zoning rewrite
-partitions from a checked staging copy, and the overview and the quarantine are
+Every series has partitions of its own, so loads, counts and deletes
+read or drop whole partitions.  Part 0 is open: saves append to it.  Compaction
+moves its rows into full files, each a part that is not rewritten again.  Rows are
+time-sorted inside each file.  A delete drops partitions; compaction and re-zoning
+replace partitions from a checked staging copy, and the overview and the quarantine are
 replaced by a new version, which readers see only once it is complete.
 
 There is no multi-statement transaction, so a save writes data first and the
@@ -29,6 +30,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,7 +47,7 @@ from quoteloom.operators.ingest import (
     touched_ranges,
 )
 from quoteloom.operators.overview import add_to_overview, count_priced, rebuild_overview
-from quoteloom.operators.series import localize, restrict_to_series, time_slices
+from quoteloom.operators.series import localize, restrict_to_series, time_ranks
 from quoteloom.schema import BAR, TICK, Kind
 from quoteloom.session import new_path, pin
 from quoteloom.tables import StoreTables, sql_text
@@ -54,6 +56,8 @@ from quoteloom.tables import StoreTables, sql_text
 _DROP_CHUNK = 200
 # Changes of an overview that are kept as such before they are folded into a new version.
 FOLD_EVERY = 32
+# Part numbers that each compaction has for the full files of a series.
+_PARTS = 1_000_000
 
 
 def _ddl_columns(fields) -> str:
@@ -113,12 +117,7 @@ class MarketStore:
         """Create the six tables when missing."""
         tables = {}
         for kind in (BAR, TICK):
-            parts = ", ".join(f"`{c}`" for c in kind.partition_cols)
-            tables[f"{kind.name}s"] = (
-                f"({_ddl_columns(kind.schema.fields)}) USING parquet PARTITIONED BY ({parts}) "
-                "OPTIONS ('partitionOverwriteMode' = 'dynamic')",
-                {"db_tz": self.db_tz},
-            )
+            tables[f"{kind.name}s"] = (self._definition(kind), {"db_tz": self.db_tz})
             tables[f"{kind.name}_overview"] = (
                 f"({_ddl_columns(kind.overview_schema.fields)}, `exact` BOOLEAN, `version` STRING, `change` INT) "
                 "USING parquet PARTITIONED BY (`version`, `change`) OPTIONS ('partitionOverwriteMode' = 'dynamic')",
@@ -130,10 +129,20 @@ class MarketStore:
                 {"version": "first"},
             )
         self.tables.create(tables)
+        for kind in (BAR, TICK):
+            self._finish_move(kind)
         if self.tables.reopened:  # a save may have been stopped, which only the catalog knew
             for kind in (BAR, TICK):
                 self._mark(kind, "yes")
 
+    @staticmethod
+    def _definition(kind: Kind) -> str:
+        parts = ", ".join(f"`{c}`" for c in kind.partition_cols)
+        return (
+            f"({_ddl_columns(kind.schema.fields)}, `part` BIGINT) USING parquet PARTITIONED BY ({parts}, `part`) "
+            "OPTIONS ('partitionOverwriteMode' = 'dynamic')"
+        )
+
     def _properties(self, table: str) -> dict[str, str]:
         return self.tables.properties(table.split(".")[-1].strip("`"))
 
@@ -183,13 +192,13 @@ class MarketStore:
         Range partitioning on (series, datetime) spreads one busy series over
         many tasks and files instead of one, and keeps each file time-sorted.
         """
-        parts = list(kind.partition_cols)
+        parts = [*kind.partition_cols, "part"]
         return rows.repartitionByRange(*parts, "datetime").sortWithinPartitions(*parts, "datetime")
 
     def append(self, kind: Kind, rows: DataFrame) -> None:
         """Append rows in store form, one partition per series, unchecked; the overview stays as it is."""
         self._mark(kind, "yes")
-        self._write_layout(rows, kind).select(*kind.table_columns).write.insertInto(self.table(kind))
+        self._write_layout(rows.withColumn("part", F.lit(0)), kind).select(*kind.table_columns).write.insertInto(self.table(kind))
 
     def _mark(self, kind: Kind, ahead: str) -> None:
         """Note whether stored rows may be ahead of the overview's counts."""
@@ -202,7 +211,7 @@ class MarketStore:
 
     def _partitions(self, table: str) -> list[dict[str, str]]:
         listed = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
-        return [dict(part.split("=", 1) for part in row[0].split("/")) for row in listed]
+        return [{c: unquote(v) for c, v in (part.split("=", 1) for part in row[0].split("/"))} for row in listed]
 
     def _replace(self, table: str, rows: DataFrame, **properties: str) -> None:
         """Write ``rows`` as a new version, then switch to it and set ``properties`` in one step.
@@ -216,8 +225,7 @@ class MarketStore:
         self._set_properties(table, version=new, **properties)
         for part in self._partitions(table):
             if part["version"] not in (old, new):
-                spec = ", ".join(f"`{c}` = {sql_text(v)}" for c, v in part.items())
-                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+                self._drop(table, [part])
 
     def replace_overview(self, kind: Kind, overview: DataFrame, **properties: str) -> None:
         """Replace the whole overview; counts are taken as exact only where a column ``exact`` says so."""
@@ -298,7 +306,7 @@ class MarketStore:
         quarantine, the decision and the overview all read it; a lost block
         is recomputed from the feed.  Allow-lists may be DataFrames or lists.
         """
-        self._finish_rezone(kind)
+        self._finish_move(kind)
         checked = check_batches(feed, kind, exchange_codes, interval_codes).persist(StorageLevel.MEMORY_AND_DISK)
         self.put_quarantine(kind, checked)
         accepted = normalize(checked, kind, self.zone(kind))
@@ -380,21 +388,14 @@ class MarketStore:
         cols = list(kind.series)
         wanted = series.select(*cols).distinct()
         self.replace_overview(kind, self._counted(kind).join(wanted, cols, "left_anti"))
-        specs = []
-        for row in wanted.toLocalIterator():
-            if any(row[c] is None or row[c] == "" for c in cols):
-                continue
-            specs.append(
-                "PARTITION (" + ", ".join(f"`{c}` = {sql_text(row[c])}" for c in kind.partition_cols) + ")"
-            )
-            if len(specs) == _DROP_CHUNK:
-                self._drop(kind, specs)
-                specs = []
-        if specs:
-            self._drop(kind, specs)
+        named = {tuple(row) for row in wanted.select(*kind.partition_cols).toLocalIterator()}
+        stored = self._partitions(self.table(kind))
+        self._drop(self.table(kind), [p for p in stored if tuple(p[c] for c in kind.partition_cols) in named])
 
-    def _drop(self, kind: Kind, specs: list[str]) -> None:
-        self.spark.sql(f"ALTER TABLE {self.table(kind)} DROP IF EXISTS {', '.join(specs)}")
+    def _drop(self, table: str, partitions: list[dict[str, str]]) -> None:
+        specs = ["PARTITION (" + ", ".join(f"`{c}` = {sql_text(v)}" for c, v in p.items()) + ")" for p in partitions]
+        for i in range(0, len(specs), _DROP_CHUNK):
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs[i : i + _DROP_CHUNK])}")
 
     def delete_requests(self, kind: Kind, requests: DataFrame) -> DataFrame:
         """Apply whole-series deletes in ascending ``request_id``.
@@ -427,62 +428,69 @@ class MarketStore:
             F.count_distinct("_file").alias("files"), F.count(F.lit(1)).alias("rows")
         )
 
+    def compaction_plan(self, kind: Kind, rows_per_file: int) -> DataFrame:
+        """Series that a compaction would rewrite, with the open files and rows it would take.
+
+        These are series with two neighbouring open files, by their first time, that
+        fit into one of ``rows_per_file`` rows, or with a larger file.  Full parts
+        are not looked at.
+        """
+        files = self.read(self.table(kind)).where("part = 0").select(*kind.series, "datetime", F.col("_metadata.file_path").alias("_file"))
+        sizes = files.groupBy(*kind.series, "_file").agg(F.count(F.lit(1)).alias("rows"), F.min("datetime").alias("_first"))
+        before = F.lag("rows").over(Window.partitionBy(*kind.series).orderBy("_first", "_file"))
+        uneven = F.coalesce(before + F.col("rows") <= rows_per_file, F.lit(False)) | (F.col("rows") > rows_per_file)
+        return sizes.withColumn("_uneven", uneven).groupBy(*kind.series).agg(
+            F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.max("_uneven").alias("_uneven")
+        ).where("_uneven").drop("_uneven")
+
     def compact(self, kind: Kind, rows_per_file: int = 2_000_000) -> DataFrame:
-        """Merge each fragmented series' files into fewer time-sorted files.
-
-        A series with ``n > 1`` files is rewritten into ``min(n - 1,
-        ceil(rows / rows_per_file))`` time slices (at least one), so every
-        such series ends with fewer files and a busy series stays split over
-        several tasks and files.  Slices consist of whole hours and hold similar
-        numbers of rows, however rows cluster in time.  Rows go to a staging table first; its row
-        count is checked before the store's partitions are replaced from it.
-        Returns the file counts before compaction.
+        """Merge small files into time-sorted ones of ``rows_per_file`` rows; returns the series it rewrote.
+
+        Only open files are read.  Each full file becomes a part of its own, which
+        no later compaction touches, and what is left stays open, in one file.
+        Compacting after every save therefore costs as much as the saves since the
+        last full file, however long a series is.  Rows that came late lie in
+        files by the time of their save.
         """
+        self._finish_move(kind)
         cols = list(kind.series)
-        before = pin(self.file_counts(kind))
-        plan = before.where(F.col("files") > 1).select(
-            *cols,
-            F.greatest(
-                F.lit(1),
-                F.least(F.col("files") - 1, F.ceil(F.col("rows") / F.lit(rows_per_file))),
-            ).cast("long").alias("_slots"),
-        )
-        sliced = time_slices(restrict_to_series(self.data(kind), plan, cols), plan, cols)
-        expected = plan.join(before, cols).agg(F.sum("rows")).first()[0] or 0
-        if expected == 0:
-            return before
-        staging = self._stage(kind, self._sliced_layout(sliced, kind), expected, ["_slot"])
-        self._overwrite(kind, self._sliced_layout(self.read(self.tables.full_name(staging)), kind))
-        self.tables.drop(staging)
-        return before
-
-    def _stage(self, kind: Kind, rows: DataFrame, expected: int, extra: list[str]) -> str:
-        """Write ``rows`` to a new table with the store's partitioning, plus ``extra`` columns.
+        plan = pin(self.compaction_plan(kind, rows_per_file))
+        expected = plan.agg(F.sum("rows")).first()[0]
+        if not expected:
+            return plan
+        number = int(self._properties(self.table(kind)).get("compactions", "0")) + 1
+        rows = restrict_to_series(self.read(self.table(kind)).where("part = 0"), plan, cols).drop("part")
+        piece = F.floor(F.col("_rank") / rows_per_file)
+        rest = F.col("_total") - F.col("_total") % rows_per_file
+        part = F.when(F.col("_rank") >= rest, 0).otherwise(piece + number * _PARTS).cast("long")
+        placed = time_ranks(rows, cols).join(plan.select(*cols, F.col("rows").alias("_total")), cols).withColumn("part", part)
+        staging = self._stage(kind, self._packed_layout(placed, kind), expected)
+        self._set_properties(self.table(kind), moved_copy=staging, moving_to=self.zone(kind), packed="yes", compactions=str(number))
+        self._finish_move(kind)
+        return plan
+
+    def _stage(self, kind: Kind, rows: DataFrame, expected: int) -> str:
+        """Write ``rows`` to a new table laid out like the store's.
 
         The store's partitions are overwritten only from such a copy, once its
         row count is as ``expected``, so no job reads and writes the store at
         once and a failed check leaves it untouched.
         """
         name = f"{kind.name}_staging_{uuid.uuid4().hex[:8]}"
-        parts = ", ".join(f"`{c}`" for c in kind.partition_cols)
-        extra_ddl = "".join(f", `{c}` BIGINT" for c in extra)
-        self.tables.create({name: (f"({_ddl_columns(kind.schema.fields)}{extra_ddl}) USING parquet PARTITIONED BY ({parts})", {})})
+        self.tables.create({name: (self._definition(kind), {})})
         staging = self.tables.full_name(name)
-        rows.select(*kind.data_columns, *extra, *kind.partition_cols).write.insertInto(staging)
+        rows.select(*kind.table_columns).write.insertInto(staging)
         written = self.read(staging).count()
         if written != expected:
             self.tables.drop(name)
             raise RuntimeError(f"staging holds {written} rows, expected {expected}; store left as is")
         return name
 
-    def _overwrite(self, kind: Kind, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` cover."""
-        rows.select(*kind.table_columns).write.insertInto(self.table(kind), overwrite=True)
-
     @staticmethod
-    def _sliced_layout(rows: DataFrame, kind: Kind) -> DataFrame:
-        parts = list(kind.partition_cols)
-        return rows.repartition(*parts, "_slot").sortWithinPartitions(*parts, "datetime")
+    def _packed_layout(rows: DataFrame, kind: Kind) -> DataFrame:
+        """Rows arranged so that each part of a series becomes one file."""
+        parts = [*kind.partition_cols, "part"]
+        return rows.repartition(*parts).sortWithinPartitions(*parts, "datetime")
 
     def move_zone(self, to_tz: str) -> None:
         """Move the whole store, bars and ticks, to the zone ``to_tz``."""
@@ -497,22 +505,31 @@ class MarketStore:
         after a stop, the next call or save finishes the move, and no time is
         shifted twice.
         """
-        self._finish_rezone(kind)
+        self._finish_move(kind)
         from_tz = self.zone(kind)
         if from_tz == to_tz:
             return
-        rows = self.data(kind)
+        rows = self.read(self.table(kind))
         moved = rows.withColumn("datetime", rezone("datetime", from_tz, to_tz))
-        staging = self._stage(kind, self._write_layout(moved, kind), rows.count(), [])
-        self._set_properties(self.table(kind), moved_copy=staging, moving_to=to_tz)
-        self._finish_rezone(kind)
+        staging = self._stage(kind, self._write_layout(moved, kind), rows.count())
+        self._set_properties(self.table(kind), moved_copy=staging, moving_to=to_tz, packed="")
+        self._finish_move(kind)
 
-    def _finish_rezone(self, kind: Kind) -> None:
+    def _finish_move(self, kind: Kind) -> None:
+        """Replace partitions from the copy that a compaction or a move to another zone noted.
+
+        Every step can be repeated, so this also completes one that was stopped.
+        """
         noted = self._properties(self.table(kind))
         staging, to_tz = noted.get("moved_copy"), noted.get("moving_to")
         if not staging:
             return
-        self._overwrite(kind, self._write_layout(self.read(self.tables.full_name(staging)), kind))
+        copy = self.read(self.tables.full_name(staging))
+        layout = self._packed_layout if noted["packed"] else self._write_layout
+        layout(copy, kind).select(*kind.table_columns).write.insertInto(self.table(kind), overwrite=True)
+        if noted["packed"]:  # where all open rows went into full files, nothing has replaced them
+            full = copy.groupBy(*kind.partition_cols).agg(F.min("part").alias("part")).where("part > 0")
+            self._drop(self.table(kind), [row.asDict() | {"part": "0"} for row in full.toLocalIterator()])
         from_tz = self._properties(self.overview_table(kind)).get("db_tz", noted["db_tz"])
         if from_tz != to_tz:
             bounds = [rezone(c, from_tz, to_tz).alias(c) for c in ("start", "end")]

@@ -99,3 +99,47 @@ def test_a_copied_folder_opens_without_its_catalog(spark, tmp_path):
     assert (again.zone(TICK), again.zone(BAR)) == ("UTC", "UTC")
     assert overview_rows(again, TICK) == recounted(again, TICK) and len(stored_prices(again, TICK)) == 8
     assert len(stored_prices(store, TICK)) == 5  # the first store is left alone
+
+
+def files_of(store, kind):
+    """Rows and first time of each stored file of one series, by time, by file name."""
+    found = store.data(kind).selectExpr("_metadata.file_path AS f", "datetime").groupBy("f").agg({"*": "count", "datetime": "min"}).collect()
+    return dict(sorted(((r.f, (r["count(1)"], r["min(datetime)"])) for r in found), key=lambda x: x[1][1]))
+
+
+def test_repeated_compaction_fills_files_and_leaves_full_ones(spark):
+    store, kept = MarketStore.scratch(spark), {}
+    for day in range(2, 8):
+        save(spark, store, TICK, [dict(symbol="S1", at=utc(2024, 1, day, 9, m), price=1.0 + m) for m in range(4)])
+        store.compact(TICK, rows_per_file=10)
+        files = files_of(store, TICK)
+        sizes = [n for n, _ in files.values()]
+        assert max(sizes) <= 10 and all(a + b > 10 for a, b in zip(sizes, sizes[1:], strict=False))
+        assert all(files[f] == size for f, size in kept.items())
+        kept = {f: size for f, size in files.items() if "part=0" not in f}
+    assert len(kept) == 2 and {n for n, _ in kept.values()} == {10}
+    before = files_of(store, TICK)
+    assert store.compact(TICK, rows_per_file=10).isEmpty() and files_of(store, TICK) == before
+    assert len(stored_prices(store, TICK)) == 24 and overview_rows(store, TICK) == recounted(store, TICK)
+    store.drop_series(TICK, store.overview(TICK))
+    assert not stored_prices(store, TICK)
+
+
+@pytest.mark.parametrize("stop_at", ["_drop", "_set_properties"])
+def test_a_stopped_compaction_loses_and_repeats_no_row(spark, monkeypatch, stop_at):
+    store = MarketStore.scratch(spark)
+    for minute in range(4):
+        save(spark, store, TICK, [dict(symbol=s, at=TIMES[minute], price=float(minute)) for s in ("S1", "a=b")])
+    before = sorted(stored_prices(store, TICK))
+
+    def stop(*args, real=getattr(store, stop_at), **values):
+        if stop_at == "_drop" or values.get("moved_copy") == "":
+            raise KeyboardInterrupt
+        return real(*args, **values)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store, stop_at, stop)
+        store.compact(TICK, rows_per_file=2)
+    again = MarketStore(spark, store.database, store.location)
+    assert sorted(stored_prices(again, TICK)) == before
+    assert again.compact(TICK, rows_per_file=2).isEmpty()

@@ -205,11 +205,13 @@ def test_backtest_does_not_depend_on_slices(spark):
     assert [r.growth for r in sliced] == pytest.approx([r.growth for r in whole])
 
 
-def test_time_slices_balance_a_series_with_bursts(spark):
-    """Made-up ticks: one an hour for a hundred hours, then a hundred an hour."""
-    hours = spark.range(900).selectExpr("id", "CASE WHEN id < 100 THEN id ELSE 100 + (id - 100) DIV 100 END AS hour")
-    rows = hours.selectExpr("'S' AS symbol", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, hour, 0, id % 100 / 10) AS datetime")
-    plan = spark.createDataFrame([("S", 3)], "symbol string, _slots long")
-    slices = series_module.time_slices(rows, plan, ["symbol"]).groupBy("_slot").agg(F.count("*").alias("n"), F.min("datetime").alias("at")).orderBy("at").collect()
-    assert [s["_slot"] for s in slices] == [0, 1, 2]
-    assert sum(s["n"] for s in slices) == 900 and max(s["n"] for s in slices) <= 400
+def test_ranks_follow_time_in_a_series_with_bursts(spark):
+    """Made-up ticks: one an hour for a hundred hours, then eight hundred in one minute, some at one time."""
+    rows = spark.range(900).selectExpr(
+        "'S' AS symbol", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, least(id, 100), 0, greatest(id - 100, 0) DIV 3 / 10) AS datetime"
+    )
+    ranked = series_module.time_ranks(rows.union(rows.limit(1).selectExpr("'T'", "datetime")), ["symbol"])
+    got = ranked.where("symbol = 'S'").orderBy("_rank").collect()
+    assert [r["_rank"] for r in got] == list(range(900))
+    assert [r.datetime for r in got] == sorted(r.datetime for r in got)
+    assert [r["_rank"] for r in ranked.where("symbol = 'T'").collect()] == [0]
