@@ -360,6 +360,27 @@ def compacted(store: MarketStore, kind: Kind, rows_per_file: int = 2_000_000) ->
     return store.data(kind)
 
 
+def compact_daily_saves(spark: SparkSession, data_dir: str, target_rows: int = 1000) -> DataFrame:
+    """A store that grew by a save a day and was compacted after each: its files per series.
+
+    ``idle_rewrites``: how many of them one more compaction would rewrite.
+    """
+    store, out = MarketStore.scratch(spark), []
+    for kind in (BAR, TICK):
+        history = read_history(spark, data_dir, kind)
+        day = F.to_date("datetime")
+        for (date,) in history.select(day.alias("day")).distinct().orderBy("day").toLocalIterator():
+            store.save(kind, history.where(day == F.lit(date)))
+            store.compact(kind, target_rows)
+        idle = store.compaction_plan(kind, target_rows).select(*kind.series, F.col("files").alias("idle_rewrites"))
+        interval = F.col("interval") if kind.has_interval else F.lit(None).cast("string")
+        out.append(store.file_counts(kind).join(idle, list(kind.series), "left").select(
+            F.lit(kind.name).alias("kind"), "symbol", "exchange", interval.alias("interval"), "rows", "files",
+            F.coalesce("idle_rewrites", F.lit(0)).cast("long").alias("idle_rewrites"),
+        ))
+    return out[0].unionByName(out[1])
+
+
 # -- the whole store -----------------------------------------------------------------
 
 def _save_feeds(spark, data_dir, store):

@@ -11,7 +11,7 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 PROJECT_TABLES = [
     "bar_feed", "bar_history", "bar_overview", "tick_feed", "tick_history", "tick_overview",
-    "exchange_codes", "interval_codes", "load_requests", "delete_requests",
+    "exchange_codes", "clock_change_feed", "interval_codes", "load_requests", "delete_requests",
 ]
 
 
