@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, combinations
 from typing import NamedTuple
@@ -38,75 +39,110 @@ ARTICLE = {"article", "main"}
 #: Elements that do not end a line of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+#: First parts of a class name that turn the others round, as in ``no-comments`` or ``has-sidebar``.
+MODIFIERS = {"has", "hide", "is", "no", "non", "not", "with", "without"}
+#: Comments and tags.  A tag that never ends matches up to where it breaks, without another try from there.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(>|[\"']|\Z)", re.S)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
+UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 OWN_SHARE = 0.05  # a page that lacks at most this share of another's text has nearly all of it
 AROUND = 3  # different pages kept to compare with: one may be a copy of the page, and two tell what the template is
 RESULT = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
 
 
-def _marks_furniture(tag: str, attributes: str) -> bool:
-    if tag in FURNITURE:
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    named = " ".join("".join(m) for m in NAMES.findall(attributes)).lower()
-    return bool(FURNITURE_WORDS & set(re.split(r"[^a-z]+", named))) or bool(HIDDEN.search(attributes))
+def _named_furniture(names: str) -> set[str]:
+    """Furniture words that class names, ids or roles are, or end in after a hyphen or the like."""
+    parts = [re.split(r"[^a-z]+", name) for name in names.lower().split()]
+    return FURNITURE_WORDS & {p[-1] or p[0] for p in parts if p[0] not in MODIFIERS}
+
+
+class Element(NamedTuple):
+    """An open element: whether it holds page furniture for certain or only by its look, and where it is."""
+
+    tag: str
+    certain: int
+    likely: int
+    article: int
+    path: int
+
+
+def _element(tag: str, attributes: str, above: Element, in_article: bool) -> Element:
+    """``tag`` as an open element; ``above`` sums up the marks around it.
+
+    Menus, sidebars, footers and comments are furniture wherever they are.  Other
+    marks do not count on or around an article, and its own headers belong to it.
+    """
+    given = {m[0].lower(): m[1] or m[2] or m[3] for m in ATTRIBUTE.findall(attributes)} if attributes else {}
+    named = _named_furniture(" ".join(given.get(a, "") for a in ("class", "id", "role"))) if given and tag not in ("html", "body") else set()
+    hidden = given.get("hidden", "false").lower() != "false" or given.get("aria-hidden", "").lower() == "true" or bool(UNSEEN.search(given.get("style", "")))
+    certain = tag in ("nav", "aside", "footer") or bool(named & {"comment", "comments"})
+    likely = tag in FURNITURE - {"header"} or hidden or bool(named - {"header", "banner"}) or (not in_article and (tag == "header" or bool(named)))
+    article = tag in ARTICLE
+    return Element(tag, int(certain), -above.likely if article else int(likely), int(article), hash((above.path, tag)))
 
 
 def lines(page: str) -> list[tuple[str, str, bool]]:
-    """Lines of text in page order: text, the slot if it is page furniture, and whether it is in an article."""
+    """Lines of text in page order: text, the slot if it is page furniture, and whether it is in an article.
+
+    A tag that the page breaks off in ends it.
+    """
     out: list[tuple[str, str, bool]] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # open elements: tag, furniture, article
-    furniture = article = 0
+    stack: list[Element] = []
+    inside = [Element("", 0, 0, 0, 0)]  # for each open element, the marks on and around it
+    opened: Counter[str] = Counter()
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            slot = "/".join(tag for tag, *_ in stack) if furniture else ""
-            out.append((text, slot, bool(article and not furniture)))
+            around = inside[-1]
+            furniture = around.certain + around.likely > 0
+            out.append((text, str(around.path) if furniture else "", bool(around.article and not furniture)))
+
+    def close() -> str:
+        inside.pop()
+        tag = stack.pop().tag
+        opened[tag] -= 1
+        return tag
 
     at, size = 0, len(page)
     while at < size:
         found = MARKUP.search(page, at)
         if not found:
-            rest = page[at:]
-            cut = re.search(r"<[a-zA-Z/!]", rest)  # a tag that the page breaks off in
-            parts.append(rest[: cut.start()] if cut else rest)
+            parts.append(page[at:])
             break
         parts.append(page[at : found.start()])
         at = found.end()
         tag = (found[2] or "").lower()
         if not tag:
             continue
+        if found[4] != ">":
+            break
         if tag in SILENT and not found[1]:
             end_line()
             if not found[3].endswith("/"):
-                close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-                at = close.end() if close else size
+                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+                at = end.end() if end else size
             continue
-        if tag in INLINE and not _marks_furniture(tag, found[3]) and not (found[1] and any(t == tag for t, *_ in stack)):
+        around = inside[-1]
+        new = _element(tag, found[3], around, around.article > 0)
+        if tag in INLINE and not new.certain and new.likely <= 0 and not (found[1] and opened[tag]):
             if tag == "br":
                 parts.append(" ")
             continue
         end_line()
         if not found[1]:
             if tag not in VOID and not found[3].endswith("/"):
-                if tag == "p" and stack and stack[-1][0] == "p":  # a paragraph ends where the next begins
-                    _, f, a = stack.pop()
-                    furniture, article = furniture - f, article - a
-                entry = (tag, _marks_furniture(tag, found[3]), tag in ARTICLE)
-                stack.append(entry)
-                furniture, article = furniture + entry[1], article + entry[2]
-        elif any(t == tag for t, *_ in stack):
-            while stack:
-                t, f, a = stack.pop()
-                furniture, article = furniture - f, article - a
-                if t == tag:
-                    break
+                if tag == "p" and stack and stack[-1].tag == "p":  # a paragraph ends where the next begins
+                    close()
+                    new, around = _element(tag, found[3], inside[-1], inside[-1].article > 0), inside[-1]
+                stack.append(new)
+                opened[tag] += 1
+                inside.append(Element(tag, around.certain + new.certain, around.likely + new.likely, around.article + new.article, new.path))
+        elif opened[tag]:
+            while close() != tag:
+                pass
     end_line()
     return out
 

@@ -1,8 +1,10 @@
 """Pages, chats and vectors, over rows made up for the tests."""
 
 import hashlib
+import time
 
 import numpy as np
+import pytest
 
 from quoteloom.llm import chat_turns, curve_search, page_text
 
@@ -102,3 +104,21 @@ def test_nearest_vectors_recall_ties_and_odd_rows(spark):
         assert len(found) == 10 and np.allclose([s for _, s in found], scores[[i for i, _ in found]])
     assert hits / (10 * len(got)) >= 0.9
     assert curve_search.nearest(table.limit(0), table).count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    '<article class="overflow-hidden"><p>Kept</p></article>', '<article style="overflow:hidden"><p title="hidden gems">Kept</p></article>',
+    '<div class="has-sidebar"><article class="post no-comments"><p>Kept</p></article></div>', '<main class="content ad-free"><p>Kept</p></main>',
+    "<form><article><header><h1>Kept</h1></header></article></form>", '<article><p>Kept</p><div class="ad">x</div><p hidden>x</p></article>',
+    '<article><p>Kept</p><section class="comments"><article><p>x</p></article></section></article>', '<main><p>Kept</p><div style="display: none">x</div></main>',
+    '<main><p>Kept</p><ul class="share-menu"><li>x</li></ul></main>', "<article><p>Kept</p></article><a href='x",
+])
+def test_marks_that_only_look_like_page_furniture(page):
+    assert page_text.main_text(page_text.lines(f"<body><header>x</header>{page}"), []) == "Kept"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div><b>x</i>", '<p title="', "<!-", "<nav><div>x", "</a", "<a b='c' "])
+def test_broken_pages_take_linear_time(piece):
+    start = time.process_time()
+    page_text.lines(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 8
