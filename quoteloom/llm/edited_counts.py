@@ -3,8 +3,9 @@
 A text is cut into leaves at single spaces between words, where the split of a
 byte-level BPE vocabulary never depends on what stands on the other side.  A
 segment tree over the leaves holds the characters and tokens below each node.
-An edit encodes the leaves that it touches together with one untouched leaf on
-either side, and updates the sums above them.
+An edit cuts the leaves that it touches, together with one untouched leaf on
+either side, into leaves again, encodes these and updates the sums above them.
+Leaves keep their size this way, however many edits a text gets.
 """
 
 from __future__ import annotations
@@ -28,10 +29,17 @@ TREE = "doc_id long, text string, n_tokens long, leaf_chars array<int>, leaf_tok
 
 
 def cut(text: str) -> list[str]:
-    """Leaves of at least ``LEAF_CHARS`` characters, each but the first starting with a single space."""
-    edges = [0]
-    while found := BOUNDARY.search(text, edges[-1] + LEAF_CHARS):
-        edges.append(found.start())
+    """Leaves of like size, about ``LEAF_CHARS`` characters or more, each but the first starting with a single space.
+
+    Text without single spaces between words stays in one leaf.
+    """
+    count, edges = max(1, len(text) // LEAF_CHARS), [0]
+    for k in range(1, count):
+        if (near := k * len(text) // count) > edges[-1]:
+            found = BOUNDARY.search(text, near)
+            if not found:
+                break
+            edges.append(found.start())
     return [text[a:b] for a, b in zip(edges, [*edges[1:], len(text)], strict=True)]
 
 
@@ -39,12 +47,18 @@ class TokenTree:
     """Leaves of a text, and the sums of characters and tokens over every subtree."""
 
     def __init__(self, leaves: list[str], tokens: list[int], count: Callable[[str], int]):
-        self.leaves, self.count, self.encoded = leaves, count, 0
+        self.count, self.encoded = count, 0
+        self._build(leaves, tokens)
+
+    def _build(self, leaves: list[str], tokens: list[int]) -> None:
+        self.leaves = leaves
         self.width = 1 << max(0, len(leaves) - 1).bit_length()
         self.sums = np.zeros((2 * self.width, 2), np.int64)
         self.sums[self.width : self.width + len(leaves)] = np.stack([[len(x) for x in leaves], tokens], axis=1)
-        for node in range(self.width - 1, 0, -1):
-            self.sums[node] = self.sums[2 * node] + self.sums[2 * node + 1]
+        level = self.width
+        while level > 1:
+            self.sums[level // 2 : level] = self.sums[level : 2 * level : 2] + self.sums[level + 1 : 2 * level : 2]
+            level //= 2
 
     @property
     def n_tokens(self) -> int:
@@ -79,9 +93,15 @@ class TokenTree:
         region = "".join(self.leaves[low : high + 1])
         region = region[:before] + inserted + region[before + removed :]
         self.encoded += len(region)
-        self._put(low, region, self.count(region))
-        for leaf in range(low + 1, high + 1):
-            self._put(leaf, "", 0)
+        pieces = cut(region)
+        tokens = [self.count(x) for x in pieces]
+        spare = high + 1 - low - len(pieces)
+        if spare < 0:  # the text has grown by a leaf: new sums, but nothing else is encoded
+            known = self.sums[self.width : self.width + len(self.leaves), 1].tolist()
+            self._build(self.leaves[:low] + pieces + self.leaves[high + 1 :], known[:low] + tokens + known[high + 1 :])
+            return
+        for leaf, text, n in zip(range(low, high + 1), pieces + [""] * spare, tokens + [0] * spare, strict=True):
+            self._put(leaf, text, n)
 
     def _chars_before(self, leaf: int) -> int:
         node, total = leaf + self.width, 0
@@ -101,7 +121,7 @@ class TokenTree:
 
 
 def count_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Each whole text with its token count and the leaves of its tree.  Null texts count as empty."""
+    """Each whole text with its token count and the leaves of its tree.  Null texts count as empty, repeated rows each."""
 
     def count(ids: pa.Array, text: pa.Array) -> dict:
         encode = encoder(ranks_path).encode
