@@ -17,6 +17,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +29,8 @@ BLOCK_CHARS = 3_000_000  # text in a block of documents
 SHARD_CHARS = 8_000_000  # text whose window hashes one task compares
 SLICE_BYTES = 4_000_000  # text whose windows are hashed at once
 AUTOMATON_WORDS = 500_000
-NO_ID = np.iinfo(np.int64).max  # a row without an id comes after all others
+#: Rows without an id come after all others: they get keys from here on, by a hash of their text.
+NO_ID, NO_ID_KEYS = (1 << 63) - (1 << 32), 1 << 31
 
 
 def _by_key(keys: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> Iterator[dict]:
@@ -46,14 +48,13 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return join("hashes", np.uint64), join("docs", np.int64)
 
 
-def _earlier(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entries (hash, document) that have a smaller document with the same hash, and that document."""
+def _first(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Entries (hash, document) in order, the smallest document with the same hash, and whether it removes the entry's words."""
     order = np.lexsort((docs, hashes))
     hashes, docs = hashes[order], docs[order]
     head = np.concatenate([[True], hashes[1:] != hashes[:-1]])
     first = docs[np.flatnonzero(head)[np.cumsum(head) - 1]] if len(docs) else docs
-    late = docs > first
-    return hashes[late], docs[late], first[late]
+    return hashes, docs, first, (docs > first) & (first < NO_ID)
 
 
 def recurring(docs: DataFrame, width: int, shards: int, blocks: int) -> DataFrame:
@@ -61,25 +62,26 @@ def recurring(docs: DataFrame, width: int, shards: int, blocks: int) -> DataFram
 
     Within a batch of documents only the first one with a window asks for
     earlier ones elsewhere; the others know of it already, so that a window in
-    very many documents does not gather in one task.
+    very many documents does not gather in one task.  Documents without an id,
+    which remove nothing from each other, ask each.
     """
     schema = "key int, hashes binary, docs binary, known boolean"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(_slices, batches)):
-            ids = np.array([NO_ID if i is None else i for i in batch.column(0).to_pylist()], np.int64)
+            ids = batch.column(0).to_numpy()
             found = [np.unique(window_hashes(word_hashes(t.encode().split()), width)) for t in batch.column(1).to_pylist()]
             hashes, owners = np.concatenate([np.zeros(0, np.uint64), *found]), np.repeat(ids, [len(f) for f in found])
-            late, who, first = _earlier(hashes, owners)
-            order = np.lexsort((owners, hashes))
-            head = order[np.concatenate([[True], hashes[order[1:]] != hashes[order[:-1]]])] if len(order) else order
-            rows = [r | {"known": False} for r in _by_key((hashes[head] % np.uint64(shards)).astype(np.int64), hashes[head], owners[head])]
-            rows += [r | {"known": True} for r in _by_key(_block(who, blocks), late, first)]
+            hashes, owners, first, late = _first(hashes, owners)
+            asks = ~late
+            asks[1:] &= (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+            rows = [r | {"known": False} for r in _by_key((hashes[asks] % np.uint64(shards)).astype(np.int64), hashes[asks], owners[asks])]
+            rows += [r | {"known": True} for r in _by_key(_block(owners[late], blocks), hashes[late], first[late])]
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("key", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("known", pa.bool_())]))
 
     def answer(table: pa.Table) -> pa.Table:
-        hashes, who, first = _earlier(*_unpack(table))
-        return pa.Table.from_pylist(list(_by_key(_block(who, blocks), hashes, first)), schema=pa.schema([("key", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary())]))
+        hashes, who, first, late = _first(*_unpack(table))
+        return pa.Table.from_pylist(list(_by_key(_block(who[late], blocks), hashes[late], first[late])), schema=pa.schema([("key", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary())]))
 
     asked = docs.mapInArrow(ask, schema)
     # What is known already only passes through, spread over groups of its own.
@@ -100,13 +102,15 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield batch.slice(a, b - a)
 
 
-def _block(ids: np.ndarray, blocks: int) -> np.ndarray:
-    """The block of each document id, the same as ``_block_column``."""
-    return np.mod(ids, blocks)
+def _block(keys: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of each document by a hash of its key, the same as ``_block_column``."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(k.tobytes(), 42) for k in distinct.astype("<i8")), np.uint64, len(distinct))
+    return np.mod(hashes.view(np.int64), blocks)[places]
 
 
-def _block_column(blocks: int):
-    return F.pmod(F.coalesce("doc_id", F.lit(int(NO_ID))), F.lit(blocks)).cast("int")
+def _block_column(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("row_key"), F.lit(blocks)).cast("int")
 
 
 def passages(words: list[list[bytes]], ids: np.ndarray, hashes: np.ndarray, first: np.ndarray, width: int) -> dict[tuple, int]:
@@ -165,20 +169,21 @@ def remove_repeats(docs: DataFrame, width: int = 13, carry: Column | None = None
     A word goes if it lies in a window of ``width`` words that also starts in a
     document with a smaller ``doc_id``, judged on the input.  Null texts count as
     empty; texts of fewer words stay whole.  Rows that share an id do not remove
-    each other's words; a row without an id comes after all others.  ``carry``, an
-    expression over ``docs``, is returned with each row as ``carried``.
+    each other's words, nor do rows without an id, which come after all others.
+    ``carry``, an expression over ``docs``, is returned with each row as ``carried``.
     """
     whole = docs.select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), (F.lit(None).cast("int") if carry is None else carry).alias("carried")
     )
-    docs = whole.select("doc_id", "text")
+    whole = whole.withColumn("row_key", F.coalesce("doc_id", F.lit(NO_ID) + F.pmod(F.xxhash64("text"), F.lit(NO_ID_KEYS))))
+    docs = whole.select("row_key", "text")
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks, shards = 1 + chars // BLOCK_CHARS, 1 + chars // SHARD_CHARS
 
     def locate(table: pa.Table, hints: pa.Table) -> pa.Table:
         text = table["text"].to_pylist()
         words = [t.encode().split() for t in text]
-        ids = np.array([NO_ID if i is None else i for i in table["doc_id"].to_pylist()], np.int64)
+        ids = table["row_key"].to_numpy()
         gone = [np.zeros(len(w), bool) for w in words]
         for codes, machine in automata(passages(words, ids, *_unpack(hints), width)):
             for k, doc in enumerate(ids.tolist()):

@@ -59,6 +59,26 @@ def test_repeats_in_rows_of_one_id_and_without_id(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 20), (1, 0), (1, 0)]
 
 
+def test_regular_and_missing_ids_spread_over_all_blocks(spark, monkeypatch):
+    """Ids in steps of the number of blocks, and many rows without one; a passage is in all of them."""
+    rng, shared, blocks = random.Random(2), " ".join(f"w{i}" for i in range(15)), 16
+    rows = [(i * blocks if i < 400 else None, f"{sentences(rng, 20)} own{i} {shared}") for i in range(800)]
+    keyed = spark.createDataFrame([(k,) for k in range(-blocks, 400 * blocks, blocks)], "row_key long")
+    dealt = keyed.select("row_key", repeated_phrases._block_column(blocks).alias("b")).collect()
+    assert repeated_phrases._block(np.array([r.row_key for r in dealt]), blocks).tolist() == [r.b for r in dealt]
+    assert max(np.bincount([r.b for r in dealt])) < 60
+    monkeypatch.setattr(repeated_phrases, "BLOCK_CHARS", sum(len(t) for _, t in rows) // (blocks - 1))
+    got = repeated_phrases.remove_repeats(table(spark, rows), 13).collect()
+    assert sorted(r.n_removed for r in got) == [0] + [15] * 799
+    assert next(r.doc_id for r in got if not r.n_removed) == 0
+
+
+def test_rows_without_id_leave_each_other_s_words(spark):
+    shared = " ".join(f"w{i}" for i in range(15))
+    got = repeated_phrases.remove_repeats(table(spark, [(None, f"{c} {shared}") for c in "abc"]), 13).collect()
+    assert [r.n_removed for r in got] == [0, 0, 0]
+
+
 def test_very_long_passages_go_over_several_automata(monkeypatch):
     monkeypatch.setattr(repeated_phrases, "AUTOMATON_WORDS", 30)
     found = {tuple(b"%d" % i for i in range(a, a + 20)): a for a in range(5)}
@@ -172,6 +192,24 @@ def test_edited_counts_equal_a_full_count(spark, corpus):
         assert r.doc_id != 904 or r.n_encoded < 5000  # of a text of 72,000 characters
 
 
+def test_leaves_stay_small_over_many_edits():
+    rng = random.Random(8)
+    encode = byte_pairs.encoder(ranks_path("byte_bpe_50k")).encode
+    text = sentences(rng, 12_000)
+    leaves = edited_counts.cut(text)
+    tree = edited_counts.TokenTree(leaves, [len(encode(x)) for x in leaves], lambda t: len(encode(t)))
+    encoded = []
+    for _ in range(1000):
+        start, removed = rng.randrange(len(text)), rng.choice([0, 3, 40, 300])
+        inserted = rng.choice(["", "x", " ", "  two", sentences(rng, 4), sentences(rng, 90)])
+        before = tree.encoded
+        tree.edit(start, removed, inserted)
+        text = text[:start] + inserted + text[start + removed :]
+        encoded.append(tree.encoded - before)
+    assert "".join(tree.leaves) == text and tree.n_tokens == len(encode(text))
+    assert np.mean(encoded[-100:]) < 1.5 * np.mean(encoded[:100]) < 3000
+
+
 def judged(spark, n=240):
     rng = random.Random(1)
     good = lambda: ".\n".join(sentences(rng, 25).capitalize() for _ in range(4))
