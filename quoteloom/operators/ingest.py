@@ -18,6 +18,8 @@ needs no loop on the Spark driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,19 +95,22 @@ def touched_ranges(rows: DataFrame, kind: Kind) -> DataFrame:
 
 
 def within_span(stored: DataFrame, span: tuple | None) -> DataFrame:
-    """Stored rows inside a literal time span.
-
-    Files are time-sorted within each series, so a literal range on
-    ``datetime`` lets Parquet skip whole row groups outside it.
-    """
+    """Stored rows inside a literal time span, as :func:`within_spans`; null bounds hold nothing."""
     if span is None:
         return stored
-    lo, hi = span
-    if lo is None:
-        return stored.where(F.lit(False))
+    return within_spans(stored, [] if span[0] is None else [span])
+
+
+def within_spans(stored: DataFrame, spans: list[tuple]) -> DataFrame:
+    """Stored rows inside any of the literal, closed time spans.
+
+    Files are time-sorted within each series, so literal ranges on
+    ``datetime`` let Parquet skip whole row groups outside them.
+    """
     # Text literals cast to TIMESTAMP_NTZ carry no zone, whatever the session's.
-    lo_text, hi_text = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (lo, hi))
-    return stored.where(F.col("datetime").between(lo_text, hi_text))
+    at = lambda t: F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+    inside = [F.col("datetime").between(at(lo), at(hi)) for lo, hi in spans]
+    return stored.where(reduce(lambda a, b: a | b, inside) if inside else F.lit(False))
 
 
 def stored_keys_near(stored: DataFrame, rows: DataFrame, kind: Kind, prune: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.time import to_store_time, truncate_wall
 from quoteloom.schema import ASK_PRICES, ASK_VOLUMES
+from quoteloom.session import pin
 
 SERIES = ["symbol", "exchange"]
 #: Returns that differ by less are one value; they have no correlation.
@@ -63,6 +64,42 @@ def correlations(returns: DataFrame, min_hours: int) -> DataFrame:
     ).where(F.col("hours") >= min_hours)
 
 
+def daily_closes(ticks: DataFrame) -> DataFrame:
+    """Each series' last price on every calendar day from its first tick to the last day of all.
+
+    A day without a tick has the close of the day before.  Of ticks at one time
+    the highest price counts.
+    """
+    last = F.max(F.struct("datetime", "last_price"))["last_price"].alias("close")
+    traded = pin(ticks.where(positive("last_price")).groupBy(*SERIES, F.to_date("datetime").alias("day")).agg(last))
+    end = F.lit(traded.agg(F.max("day")).first()[0]).cast("date")
+    following = F.lead("day").over(Window.partitionBy(*SERIES).orderBy("day"))
+    until = F.coalesce(F.date_sub(following, 1), end)
+    return traded.withColumn("_until", until).select(*SERIES, F.explode(F.sequence("day", "_until")).alias("day"), "close")
+
+
+def momentum_portfolio(closes: DataFrame, top: int, lookback: int) -> DataFrame:
+    """Per day, what holding the ``top`` series that rose most gained against holding all.
+
+    A series is ranked by how its close the day before compares with that of
+    ``lookback`` days earlier, so a day's picks are known before it starts; equal
+    ones go by name.  ``equity`` is the product of all ``growth`` so far; it alone
+    is computed in one task, over a row for each day.
+    """
+    by_day = Window.partitionBy(*SERIES).orderBy("day")
+    before = F.lag("close").over(by_day)
+    scored = closes.select(
+        *SERIES, "day", (F.col("close") / before).alias("growth"), (before / F.lag("close", 1 + lookback).over(by_day)).alias("score")
+    ).where("score IS NOT NULL")
+    market = scored.groupBy("day").agg(F.avg("growth").alias("market"))
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("score"), *SERIES))
+    held = scored.withColumn("place", place).where(F.col("place") <= top).groupBy("day").agg(
+        F.array_sort(F.collect_list(F.struct("place", F.concat_ws(".", *SERIES).alias("name"))))["name"].alias("picks"), F.avg("growth").alias("growth")
+    )
+    equity = F.product("growth").over(Window.orderBy("day")).alias("equity")
+    return held.join(market, "day").select("day", "picks", "growth", "market", equity)
+
+
 def zone_losses(accepted: DataFrame, zones: list[str]) -> DataFrame:
     """Per zone, what a store in it would keep and lose of ``accepted`` feed rows, saved into an empty store.
 

@@ -3,14 +3,21 @@ coverage and inventory reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.time import DEFAULT_DB_TZ, parse_bound, wall_micros
-from quoteloom.operators.ingest import within_span
-from quoteloom.operators.series import restrict_to_series
+from quoteloom.operators.ingest import within_span, within_spans
+from quoteloom.operators.series import localize, restrict_to_series
 from quoteloom.schema import LOAD_GATEWAY_NAME, Kind
 
+# Series of a range load that are read by a scan of their own, and time spans that one scan is filtered by.
+OWN_SCANS, MAX_SPANS = 8, 32
+
 # Width of the time buckets that split a range join: a request is matched
 # only against stored rows of its series in the buckets its range covers.
 # An hour keeps one bucket of even a very busy series small, while a ten-day
@@ -37,6 +44,60 @@ def _bucket(c, seconds: int):
     return F.floor(wall_micros(c) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def merge_ranges(bounds: DataFrame, series: list[str]) -> DataFrame:
+    """The times that each series is asked for: its closed ranges, with overlapping ones joined.
+
+    Ranges with the same start are combined before the sweep, so that a series
+    which very many requests name alike stays cheap.
+    """
+    starts = bounds.groupBy(*series, "range_start").agg(F.max("range_end").alias("range_end"))
+    so_far = Window.partitionBy(*series).orderBy("range_start")
+    latest = F.max("range_end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("range_start") > latest, F.lit(True)).cast("int")
+    runs = starts.withColumn("_apart", apart).withColumn("_run", F.sum("_apart").over(so_far))
+    return runs.groupBy(*series, "_run").agg(
+        F.min("range_start").alias("range_start"), F.max("range_end").alias("range_end")
+    ).drop("_run")
+
+
+def within_ranges(stored: DataFrame, ranges: DataFrame, series: list[str]) -> DataFrame:
+    """Stored rows of the series in ``ranges``, read within the merged ranges of :func:`merge_ranges`.
+
+    Literal times let Parquet skip row groups of the time-sorted files, but only
+    one set of them applies to a scan.  The series asked for the longest times
+    therefore get a scan each, so that one very wide request does not widen the
+    others' reads; all further series share a scan over the ranges of any of
+    them.  Very many ranges are read as one span.
+    """
+    _, listed = localize(ranges)
+    if listed is None:
+        span = ranges.agg(F.min("range_start"), F.max("range_end")).first()
+        return within_span(restrict_to_series(stored, ranges, series), tuple(span))
+    asked: dict[tuple, list[tuple]] = {}
+    for row in listed:
+        asked.setdefault(tuple(row[c] for c in series), []).append((row["range_start"], row["range_end"]))
+    longest = sorted(asked, key=lambda s: sum((hi - lo for lo, hi in asked[s]), timedelta()), reverse=True)
+    groups = [[s] for s in longest[:OWN_SCANS]] + [longest[OWN_SCANS:]]
+    scans = []
+    for group in filter(None, groups):
+        rows = restrict_to_series(stored, ranges, series, [dict(zip(series, s, strict=True)) for s in group])
+        scans.append(within_spans(rows, _fewer_spans([span for s in group for span in asked[s]])))
+    return reduce(DataFrame.unionAll, scans) if scans else stored.where(F.lit(False))
+
+
+def _fewer_spans(spans: list[tuple]) -> list[tuple]:
+    """At most ``MAX_SPANS`` spans that cover all given ones, apart by the widest gaps."""
+    joined: list[tuple] = []
+    for lo, hi in sorted(spans):
+        if joined and lo <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(hi, joined[-1][1]))
+        else:
+            joined.append((lo, hi))
+    widest = sorted(range(1, len(joined)), key=lambda i: joined[i][0] - joined[i - 1][1], reverse=True)
+    cuts = [0, *sorted(widest[: MAX_SPANS - 1]), len(joined)]
+    return [(joined[a][0], joined[b - 1][1]) for a, b in pairwise(cuts)]
+
+
 def load_ranges(
     stored: DataFrame,
     requests: DataFrame,
@@ -47,8 +108,8 @@ def load_ranges(
     """Answer load requests: every stored row of the request's series within
     its closed range, as ``request_id`` + store columns + ``gateway_name``.
 
-    Only the requested series' partitions are read, within the overall
-    requested span.  The range join is an equi-join on (series, time bucket)
+    Only the requested series' partitions are read, within the ranges asked of
+    them (see :func:`within_ranges`).  The range join is an equi-join on (series, time bucket)
     followed by the exact bound check.  Each request is expanded into the buckets its range
     covers, so a busy series is spread over many join tasks instead of one,
     and requests for the same series never multiply each other's work beyond
@@ -60,10 +121,7 @@ def load_ranges(
         parse_bound("start_text", db_tz).alias("range_start"),
         parse_bound("end_text", db_tz).alias("range_end"),
     ).where(F.col("range_start") <= F.col("range_end"))
-    # The overall requested span is pushed into the store scan, where
-    # time-sorted files let Parquet skip row groups outside it.
-    overall = bounds.agg(F.min("range_start"), F.max("range_end")).first()
-    stored = within_span(restrict_to_series(stored, bounds, series), (overall[0], overall[1]))
+    stored = within_ranges(stored, merge_ranges(bounds, series), series)
     # A range may reach far beyond what is stored; only buckets that can hold rows are made.
     held = stored.agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"))
     first, last = held.select(_bucket("first", bucket_seconds), _bucket("last", bucket_seconds)).first()

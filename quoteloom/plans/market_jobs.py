@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.operators.ingest import check_batches
-from quoteloom.operators.market import correlations, hourly_returns, order_costs, zone_losses
+from quoteloom.operators.market import correlations, daily_closes, hourly_returns, momentum_portfolio, order_costs, zone_losses
 from quoteloom.plans.sql import bad_row
 from quoteloom.schema import TICK
 from quoteloom.sources.tables import read_codes, read_history, read_table
@@ -24,6 +24,11 @@ def correlate_series(spark: SparkSession, data_dir: str, min_hours: int = 12) ->
     return correlations(hourly_returns(read_history(spark, data_dir, TICK)), min_hours)
 
 
+def backtest_momentum_portfolio(spark: SparkSession, data_dir: str, top: int = 3, lookback: int = 5) -> DataFrame:
+    """What a portfolio of the instruments that rose most would have gained each day, against holding all."""
+    return momentum_portfolio(daily_closes(read_history(spark, data_dir, TICK)), top, lookback)
+
+
 def compare_store_zones(spark: SparkSession, data_dir: str, zones=ZONES) -> DataFrame:
     """How many ticks a store in each zone would lose or mix up when clocks go back."""
     feed = read_table(spark, data_dir, "clock_change_feed")
@@ -67,6 +72,21 @@ CORRELATED_SERIES_SQL = (
     "GROUP BY 1, 2, 3, 4 HAVING count(*) >= 12"
 )
 
+MOMENTUM_PORTFOLIO_SQL = (
+    "WITH traded AS (SELECT symbol, exchange, datetime::DATE AS day, first(last_price ORDER BY datetime DESC, last_price DESC) AS close "
+    f"FROM tick_history WHERE {_usable('last_price')} GROUP BY 1, 2, 3), "
+    "days AS (SELECT unnest(generate_series(min(day)::TIMESTAMP, max(day)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS day FROM traded), "
+    "closes AS (SELECT s.symbol, s.exchange, d.day, (SELECT arg_max(t.close, t.day) FROM traded t WHERE t.symbol = s.symbol "
+    "AND t.exchange = s.exchange AND t.day <= d.day) AS close FROM (SELECT DISTINCT symbol, exchange FROM traded) s, days d), "
+    "scored AS (SELECT n.symbol, n.exchange, n.day, n.close / p.close AS growth, p.close / b.close AS score FROM closes n "
+    "JOIN closes p ON p.symbol = n.symbol AND p.exchange = n.exchange AND p.day = n.day - 1 "
+    "JOIN closes b ON b.symbol = n.symbol AND b.exchange = n.exchange AND b.day = n.day - 6 WHERE b.close IS NOT NULL), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY score DESC, symbol, exchange) AS place FROM scored), "
+    "daily AS (SELECT day, list(symbol || '.' || exchange ORDER BY place) FILTER (place <= 3) AS picks, "
+    "avg(growth) FILTER (place <= 3) AS growth, avg(growth) AS market FROM ranked GROUP BY day) "
+    "SELECT *, product(growth) OVER (ORDER BY day) AS equity FROM daily"
+)
+
 ZONE_LOSSES_SQL = (
     "WITH placed AS (SELECT zone, symbol, exchange, datetime AS instant, batch_id, timezone(zone, datetime) AS store_time "
     "FROM clock_change_feed f, (VALUES ('UTC'), ('Asia/Shanghai'), ('America/New_York'), ('Europe/Berlin')) z(zone) "

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import BAR, TICK, codes, feed, stored_prices, utc
+from quoteloom.operators import query as query_module
 from quoteloom.operators import series as series_module
 from quoteloom.operators.backtest import crossover_grid
 from quoteloom.operators.bars import bars_from_ticks, complete_minutes, resample_bars
@@ -68,6 +69,30 @@ def test_endless_and_malformed_requests_leave_others_intact(spark):
     assert got == [(1, 2), (1, 3), (2, 2), (2, 3)]
 
 
+@pytest.mark.parametrize("own_scans", [8, 1, 0])
+def test_each_series_is_read_within_its_own_ranges(spark, monkeypatch, own_scans):
+    """S1 is asked for all six days in overlapping parts, S2 and S3 for single days."""
+    monkeypatch.setattr(query_module, "OWN_SCANS", own_scans)
+    monkeypatch.setattr(query_module, "MAX_SPANS", 2)
+    store = MarketStore.scratch(spark)
+    days = [utc(2024, 1, d, 9) for d in range(2, 8)]
+    save(spark, store, TICK, [dict(symbol=s, at=t, price=1.0) for s in ("S1", "S2", "S3", "S4") for t in days])
+    asked = [("S1", 2, 4), ("S1", 3, 5), ("S1", 5, 8), ("S1", 3, 4), ("S2", 2, 3), ("S2", 7, 8), ("S3", 4, 5)]
+    requests = spark.createDataFrame(
+        [(i, s, "XA", f"2024-01-0{a} 00:00:00", f"2024-01-0{b} 00:00:00") for i, (s, a, b) in enumerate(asked)],
+        "request_id long, symbol string, exchange string, start_text string, end_text string",
+    )
+    bounds = requests.selectExpr("symbol", "exchange", "cast(start_text AS timestamp_ntz) AS range_start", "cast(end_text AS timestamp_ntz) AS range_end")
+    merged = query_module.merge_ranges(bounds, list(TICK.series))
+    spans = sorted((r.symbol, r.range_start.day, r.range_end.day) for r in merged.collect())
+    assert spans == [("S1", 2, 8), ("S2", 2, 3), ("S2", 7, 8), ("S3", 4, 5)]
+    read = sorted((r.symbol, r.datetime.day) for r in query_module.within_ranges(store.data(TICK), merged, list(TICK.series)).collect())
+    own = sorted((s, d) for s, a, b in spans for d in range(a, b))
+    assert read == own if own_scans == 8 else set(own) <= set(read)
+    got = [(r.request_id, r.datetime.day) for r in load_ranges(store.data(TICK), requests, TICK).collect()]
+    assert got == [(i, d) for i, (_, a, b) in enumerate(asked) for d in range(a, b)]
+
+
 def test_overview_listing_fails_before_it_returns_rows(spark):
     overview = spark.createDataFrame([("S", "XA", 1), ("S", "??", 1)], "symbol string, exchange string, count long").selectExpr(
         "*", "cast(NULL AS timestamp_ntz) AS start", "cast(NULL AS timestamp_ntz) AS end"
