@@ -66,9 +66,9 @@ def test_chats_read_back_as_they_went_in(spark):
     assert "</s>" not in rendered.where("conv_id = 1").first().formatted
     got = {r.conv_id: r for r in chat_turns.digest(rendered).collect()}
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
-    assert got[1].turns_sha256 == sha("".join(f"{r[4]}\n{r[5] or ''}" for r in rows[:-1]))
+    assert got[1].turns_sha256 == sha("".join(f"{r[4]}\n{r[5] or ''}\n" for r in rows[:-1]))
     assert got[1].loss_sha256 == sha("".join(t or "" for t in texts[1::2])) and got[1].n_turns == len(texts)
-    assert (got[2].n_turns, got[2].turns_sha256, got[2].loss_chars) == (1, sha("\n"), 0)
+    assert (got[2].n_turns, got[2].turns_sha256, got[2].loss_chars) == (1, sha("\n\n"), 0)
 
 
 def test_streamed_events_fold_into_final_turns(spark):
