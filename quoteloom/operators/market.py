@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +14,8 @@ from quoteloom.session import pin
 SERIES = ["symbol", "exchange"]
 #: Returns that differ by less are one value; they have no correlation.
 SAME_RETURN = 1e-12
+#: Returns that are compared with one series at a time.
+_CELLS = 200_000
 
 
 def positive(c: str) -> Column:
@@ -54,14 +56,64 @@ def hourly_returns(ticks: DataFrame) -> DataFrame:
     return closes.withColumn("ret", F.when(follows, F.log(F.col("close") / F.lag("close").over(before)))).where("ret IS NOT NULL").drop("close")
 
 
-def correlations(returns: DataFrame, min_hours: int) -> DataFrame:
-    """Pearson's correlation of every pair of series over the hours in which both have a return."""
-    side = lambda s: returns.select(*(F.col(c).alias(f"{c}_{s}") for c in SERIES), "hour", F.col("ret").alias(f"ret_{s}"))
-    ordered = F.struct("symbol_a", "exchange_a") < F.struct("symbol_b", "exchange_b")
-    flat = reduce(lambda x, y: x | y, [F.max(r) - F.min(r) < SAME_RETURN for r in ("ret_a", "ret_b")])
-    return side("a").join(side("b"), "hour").where(ordered).groupBy("symbol_a", "exchange_a", "symbol_b", "exchange_b").agg(
-        F.count(F.lit(1)).alias("hours"), F.when(~flat, F.corr("ret_a", "ret_b")).alias("correlation")
-    ).where(F.col("hours") >= min_hours)
+def correlations(returns: DataFrame, min_hours: int, per_block: int = 256) -> DataFrame:
+    """Pearson's correlation of every pair of series over the hours in which both have a return.
+
+    The series are dealt into blocks of about ``per_block``, and every two blocks are
+    compared in one group.  So each return is sent once per block and not once per
+    series, and no row is made for a pair and hour.
+    """
+    hour = F.datediff(F.to_date("hour"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("hour")
+    series = pin(returns.groupBy(*SERIES).agg(F.collect_list(hour).alias("hours"), F.collect_list("ret").alias("rets")))
+    blocks = max(1, -(-series.count() // per_block))
+    dealt = series.withColumn("block", F.pmod(F.xxhash64(*SERIES), F.lit(blocks)).cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    groups = met.groupBy(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    schema = ", ".join(f"{c}_{s} string" for s in "ab" for c in SERIES) + ", hours long, correlation double"
+    return groups.applyInArrow(lambda key, rows: _correlate_blocks(key, rows, min_hours), schema)
+
+
+def _correlate_blocks(key: tuple, rows: pa.Table, min_hours: int) -> pa.Table:
+    """Correlate each series of the lower block with those of the higher one, or within one block with those after it."""
+    names = list(zip(*(rows[c].to_pylist() for c in SERIES)))
+    order = sorted(range(len(names)), key=lambda i: [(c is not None, c) for c in names[i]])
+    block = rows["block"].to_numpy()[order]
+    names = [names[i] for i in order]
+    hours = [np.asarray(rows["hours"][i].values) for i in order]
+    known = np.unique(np.concatenate(hours))
+    returns = np.full((len(order), len(known)), np.nan)
+    for line, (at, i) in enumerate(zip(hours, order)):
+        returns[line, np.searchsorted(known, at)] = np.asarray(rows["rets"][i].values)
+    low, high = (k.as_py() for k in key)
+    found: list[tuple] = []
+    for i in np.flatnonzero(block == low):
+        others = np.flatnonzero(block == high)
+        others = others[others > i] if low == high else others
+        at = ~np.isnan(returns[i])
+        size = max(1, _CELLS // max(1, at.sum()))
+        for part in (others[k : k + size] for k in range(0, len(others), size)):
+            common, values = _pearson(returns[i, at], returns[np.ix_(part, at)])
+            found += [(*names[min(i, j)], *names[max(i, j)], int(n), None if np.isnan(r) else float(r))
+                      for j, n, r in zip(part, common, values) if n >= max(1, min_hours)]
+    columns = [f"{c}_{s}" for s in "ab" for c in SERIES] + ["hours", "correlation"]
+    types = [pa.string()] * 4 + [pa.int64(), pa.float64()]
+    return pa.table([pa.array(v, t) for v, t in zip(zip(*found) if found else [()] * 6, types)], names=columns)
+
+
+def _pearson(one: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Common values (not NaN) of ``one`` with each line of ``many``, and their correlation; NaN where either is flat."""
+    both = ~np.isnan(many)
+    n = both.sum(axis=1)
+    flat, off = np.zeros(len(many), bool), []
+    for side in (np.broadcast_to(one, many.shape), many):
+        spread = np.max(side, axis=1, where=both, initial=-np.inf) - np.min(side, axis=1, where=both, initial=np.inf)
+        flat |= spread < SAME_RETURN
+        mean = np.sum(side, axis=1, where=both) / np.maximum(n, 1)
+        off.append(np.where(both, side - mean[:, None], 0.0))
+    dot = lambda x, y: np.einsum("ij,ij->i", x, y)
+    with np.errstate(all="ignore"):
+        value = dot(*off) / np.sqrt(dot(off[0], off[0]) * dot(off[1], off[1]))
+    return n, np.where(flat, np.nan, value)
 
 
 def daily_closes(ticks: DataFrame) -> DataFrame:

@@ -219,3 +219,31 @@ def test_local_table_round_trips_values(spark, los_angeles):
     table = local_table(spark, rows, spark.createDataFrame([], schema).schema)
     assert sorted(map(tuple, table.collect()), key=str) == sorted(map(tuple, rows), key=str)
     assert local_table(spark, [], table.schema).count() == 0
+
+
+def test_correlations_across_blocks_without_a_row_per_pair_and_hour(spark):
+    import numpy as np
+
+    from quoteloom.operators.market import correlations
+
+    rng = np.random.default_rng(5)
+    hours = [datetime(2025, 6, 2, h) for h in range(20)]
+    series = {f"S{i}": {h: float(v) for h, v in zip(hours, rng.normal(size=20)) if rng.random() < 0.8} for i in range(7)}
+    series["S3"] = dict.fromkeys(hours, 0.25)  # has no correlation
+    rows = [(s, "X", h, v) for s, held in series.items() for h, v in held.items()]
+    found = correlations(spark.createDataFrame(rows, "symbol string, exchange string, hour timestamp_ntz, ret double"), 12, per_block=2)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r["symbol_a"], r["symbol_b"]): (r["hours"], r["correlation"]) for r in found.collect()}
+    for a in series:
+        for b in series:
+            common = sorted(series[a].keys() & series[b].keys())
+            if a >= b or len(common) < 12:
+                assert (a, b) not in got
+                continue
+            n, value = got.pop((a, b))
+            assert n == len(common)
+            if "S3" in (a, b):
+                assert value is None
+            else:
+                assert value == pytest.approx(np.corrcoef([series[a][h] for h in common], [series[b][h] for h in common])[0, 1])
+    assert not got
