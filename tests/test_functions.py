@@ -221,6 +221,26 @@ def test_local_table_round_trips_values(spark, los_angeles):
     assert local_table(spark, [], table.schema).count() == 0
 
 
+def test_series_lists_cost_the_same_few_calls_however_long(spark, monkeypatch):
+    from quoteloom.operators.series import local_table, restrict_to_series
+
+    rows = spark.range(3).select(F.col("id").cast("string").alias("symbol"), F.lit("${spark.master}").alias("exchange"))
+    client, calls = type(spark.sparkContext._gateway._gateway_client), []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda self, *a, **k: calls.append(1) or send(self, *a, **k))
+
+    def cost(n):
+        listed = [{"symbol": str(i), "exchange": "${spark.master}"} for i in range(n)]
+        calls.clear()
+        held = local_table(spark, listed, rows.schema)
+        kept = restrict_to_series(rows, held, ["symbol", "exchange"], listed)
+        return len(calls), kept.count(), held.count()
+
+    assert cost(2)[1:] == (2, 2)
+    calls_for_few, calls_for_many = cost(2)[0], cost(1000)[0]
+    assert calls_for_many < calls_for_few + 100
+
+
 def test_correlations_across_blocks_without_a_row_per_pair_and_hour(spark):
     import numpy as np
 

@@ -143,3 +143,18 @@ def test_a_stopped_compaction_loses_and_repeats_no_row(spark, monkeypatch, stop_
     again = MarketStore(spark, store.database, store.location)
     assert sorted(stored_prices(again, TICK)) == before
     assert again.compact(TICK, rows_per_file=2).isEmpty()
+
+
+def test_a_small_save_of_many_series_is_written_by_several_tasks(spark):
+    store = MarketStore.scratch(spark)
+
+    def writers():
+        """Numbers of the tasks that wrote the stored files, as Spark puts them into the file names."""
+        return {f.rsplit("/", 1)[1].split("-")[1] for f in store.data(BAR).inputFiles()}
+
+    for time in TIMES[:2]:
+        save(spark, store, BAR, [dict(symbol=f"S{i}", at=time, price=1.0) for i in range(40)])
+        assert len(writers()) > 2
+    store.compact(BAR)
+    assert len(writers()) > 2
+    assert store.data(BAR).count() == 80 and {r["files"] for r in store.file_counts(BAR).collect()} == {1}
