@@ -108,3 +108,25 @@ def test_save_lookup_reads_touched_partitions_within_the_batch_span(spark):
     assert "struct(symbol" in scan.split("PartitionFilters:")[1].splitlines()[0]
     assert "GreaterThanOrEqual(datetime" in scan.split("PushedFilters:")[1].splitlines()[0]
     result.checked.unpersist()
+
+
+def test_answers_of_range_loads_are_not_shuffled(spark, monkeypatch):
+    """Two hundred made-up ticks of two series in several slices, wanted by overlapping requests."""
+    from quoteloom.operators import query
+
+    ticks = spark.range(200).selectExpr(
+        "concat('S', id % 2) AS symbol", "'XA' AS exchange", "timestamp_ntz'2024-01-01 20:00:00' + make_dt_interval(0, 0, (id * 37 % 200) * 5) AS datetime",
+        *[f"cast(null AS {t}) AS {c}" for c, t in ((f.name, f.dataType.simpleString()) for f in TICK.schema) if c not in TICK.key],
+    )
+    requests = spark.range(9).selectExpr(
+        "id AS request_id", "concat('S', id % 2) AS symbol", "'XA' AS exchange",
+        "concat('2024-01-0', 1 + id % 2, ' 0', id, ':00:00') AS start_text", "'9999-12-31 00:00:00' AS end_text",
+    )
+    loaded = query.load_ranges(ticks, requests, TICK, by_request=False)
+    assert "rangepartitioning(request_id" not in plan_of(loaded)
+    answers = [(r.request_id, r.datetime) for r in loaded.select("request_id", "datetime").collect()]
+    each = {i: [t for j, t in answers if i == j] for i in range(9)}
+    assert all(times and times == sorted(times) for times in each.values())
+    monkeypatch.setattr(query, "SENT_REQUESTS", 0)
+    ordered = query.load_ranges(ticks, requests, TICK, by_request=False).collect()
+    assert [(r.request_id, r.datetime) for r in ordered] == sorted(answers)
