@@ -191,6 +191,30 @@ def test_merged_minute_state_gives_the_same_bars(spark, tmp_path, monkeypatch):
     assert streaming.streamed_minute_bars(store).collect() == bars_from_ticks(store.data(TICK)).collect()
 
 
+def test_a_micro_batch_costs_few_jobs_and_reads_as_saved(spark, tmp_path, monkeypatch):
+    """Made-up ticks: a first write, a late repeat of its key, a rejected batch and a lower batch_id that comes last."""
+    store, source = MarketStore.scratch(spark), str(tmp_path / "feed")
+    batches = [dict(at=T1, price=1.0), dict(at=T1, price=2.0), dict(at=T2, price=3.0, exchange="??"), dict(at=T2, price=4.0)]
+    for i, row in enumerate(batches):
+        feed(spark, TICK, [dict(batch_id=9 - i, symbol="S1", **row)]).coalesce(1).write.mode("append").parquet(source)
+    query = streaming.save_stream(store, TICK, streaming.read_feed_stream(spark, source, TICK), str(tmp_path / "checkpoint"), codes(spark)[0])
+    query.awaitTermination()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 2 * len(batches)
+
+    def state():
+        return stored_prices(store, TICK), store.overview(TICK).collect(), store.quarantine(TICK).collect()
+
+    before = state()
+    assert [p for *_, p in before[0]] == [1.0, 4.0] and [r["count"] for r in before[1]] == [2] and len(before[2]) == 1
+    monkeypatch.setattr(store, "_change_overview", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):  # stopped between its data and overview writes
+        store.save_waiting(TICK)
+    assert state() == before
+    monkeypatch.undo()
+    store.save_waiting(TICK)
+    assert not store.waiting(TICK) and state() == before
+
+
 def test_minutes_without_a_bar_are_built_from_ticks(spark):
     store = MarketStore.scratch(spark)
     save(spark, store, BAR, [dict(symbol="S1", at=T1, price=9.0), dict(symbol="S1", interval="1h", at=T2, price=9.0)])
