@@ -158,3 +158,14 @@ def test_a_small_save_of_many_series_is_written_by_several_tasks(spark):
     store.compact(BAR)
     assert len(writers()) > 2
     assert store.data(BAR).count() == 80 and {r["files"] for r in store.file_counts(BAR).collect()} == {1}
+
+
+def test_a_micro_batch_lies_in_one_folder_and_takes_the_place_of_its_first_attempt(spark):
+    store, ex = MarketStore.scratch(spark), codes(spark)[0]
+    one, two = (feed(spark, TICK, [dict(symbol="S1", at=TIMES[i], price=float(i))]) for i in range(2))
+    last = store.take(TICK, one, "a.b", 0, ex)
+    assert store.take(TICK, two, "a.b", 1, ex, after=last) == 2
+    assert store.take(TICK, two, "a.b", 1, ex) == 2
+    assert [tuple(a) for a in store.waiting(TICK)] == [(1, "a.b", 0, 0), (2, "a.b", 1, 0)]
+    assert {f.split("/tick_waiting/")[1].count("/") for f in store.read(store.waiting_table(TICK)).inputFiles()} == {1}
+    assert [p for *_, p in stored_prices(store, TICK)] == [0.0, 1.0]
