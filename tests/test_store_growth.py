@@ -160,6 +160,24 @@ def test_a_small_save_of_many_series_is_written_by_several_tasks(spark):
     assert store.data(BAR).count() == 80 and {r["files"] for r in store.file_counts(BAR).collect()} == {1}
 
 
+def many_series(spark, daily: int, minutes: int):
+    """Made-up bars: ``daily`` series of one daily bar and six of ``minutes`` minute bars."""
+    columns = [f"CAST(NULL AS double) AS {c}" for c in BAR.measures]
+    at = "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, id) AS datetime"
+    rows = spark.range(daily).selectExpr("concat('D', id) AS symbol", "'XA' AS exchange", "'d' AS interval", at.replace("id", "0"), *columns)
+    busy = spark.range(6 * minutes).selectExpr("concat('M', id % 6) AS symbol", "'XA' AS exchange", "'1m' AS interval", at, *columns)
+    return rows.unionByName(busy).select(*BAR.column_names)
+
+
+def test_series_of_few_rows_are_written_by_several_tasks(spark):
+    store = MarketStore.scratch(spark)
+    store.seed(BAR, many_series(spark, 150, 400))
+    names = [f.rsplit("/", 1)[1] for f in store.data(BAR).inputFiles() if "interval=d" in f]
+    writers = [name.split("-")[1] for name in names]
+    assert len(names) == 150 and max(map(writers.count, writers)) < 100
+    assert store.data(BAR).count() == 150 + 6 * 400
+
+
 def test_a_micro_batch_lies_in_one_folder_and_takes_the_place_of_its_first_attempt(spark):
     store, ex = MarketStore.scratch(spark), codes(spark)[0]
     one, two = (feed(spark, TICK, [dict(symbol="S1", at=TIMES[i], price=float(i))]) for i in range(2))
