@@ -178,6 +178,17 @@ def test_series_of_few_rows_are_written_by_several_tasks(spark):
     assert store.data(BAR).count() == 150 + 6 * 400
 
 
+def test_folders_of_many_series_are_listed_in_few_tasks(spark):
+    store = MarketStore.scratch(spark)
+    store.seed(BAR, many_series(spark, 60, 1))
+    spark.sparkContext.setJobGroup("listing", "")
+    assert store.data(BAR).count() == 66
+    spark.sparkContext.setJobGroup("after", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_a_micro_batch_lies_in_one_folder_and_takes_the_place_of_its_first_attempt(spark):
     store, ex = MarketStore.scratch(spark), codes(spark)[0]
     one, two = (feed(spark, TICK, [dict(symbol="S1", at=TIMES[i], price=float(i))]) for i in range(2))
